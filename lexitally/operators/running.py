@@ -20,6 +20,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexitally.session import checkpoint_dir
+
 _BUCKET = "_bucket"
 
 
@@ -55,6 +57,7 @@ def running_total(
     # bucketed rows are therefore checkpointed to the shared checkpoint
     # folder once; both branches below read the same stored buckets, also
     # after an executor is lost.
+    checkpoint_dir(df.sparkSession)
     ranged = (
         base.repartitionByRange(n, *[F.col(p) for p in parts], *order)
         .withColumn(_BUCKET, F.spark_partition_id())

@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexitally.functions import token_array
 from lexitally.operators.counting import count_by_key
+from lexitally.operators.fits import iterate_histogram, zipf_fit
 from lexitally.operators.ranking import top_k, top_k_per_group
 from lexitally.operators.running import global_rank, running_total
+from lexitally.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from lexitally.operators.tokens import extract_integers, tokenize
 from lexitally.plans import wordfreq
 from lexitally.sources.corpus import input_files, load_corpus, read_corpus_lines, unreadable_lines
@@ -179,3 +182,34 @@ def word_coverage_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     # Scalar subquery: Spark computes the token total once and inlines it.
     total = counts.agg(F.sum("cnt")).scalar()
     return ranked.select("rank", "word", "cnt", "cum_cnt", (F.col("cum_cnt") / total).alias("cum_share"))
+
+
+# ---------------------------------------------------------------- summaries
+def approx_vocabulary_size(spark: SparkSession, base_dir: str, rsd: float = 0.005) -> DataFrame:
+    """vocabulary_estimate: HLL++ estimate of the distinct lower-cased words,
+    computed from the token stream without an exact distinct count."""
+    lines = read_corpus_lines(spark, base_dir)
+    words = lines.select(F.explode(token_array("line")).alias("t")).select(F.lower("t").alias("word"))
+    return approx_distinct(words, "word", rsd=rsd, out="vocabulary_estimate")
+
+
+def approx_heavy_hitters(spark: SparkSession, base_dir: str, share: float = 0.001) -> DataFrame:
+    """word, cnt_estimate of the words making up at least ``share`` of all tokens."""
+    return heavy_hitters(word_counts(spark, base_dir), "word", "cnt", share)
+
+
+def approx_frequency_quantiles(
+    spark: SparkSession, base_dir: str, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99, 0.999)
+) -> DataFrame:
+    """q, cnt_at_q: approximate quantiles of the per-word counts (rank error 0.01%)."""
+    return approx_quantiles(word_counts(spark, base_dir), "cnt", quantiles, accuracy=10000, out="cnt_at_q")
+
+
+def zipf_exponent_fit(spark: SparkSession, base_dir: str, min_count: int = 5) -> DataFrame:
+    """s, a, r2, n_points of the power-law fit of count against frequency rank."""
+    return zipf_fit(word_counts(spark, base_dir), min_count=min_count)
+
+
+def iterated_histogram_fixpoint(spark: SparkSession, base_dir: str) -> DataFrame:
+    """step, value, n: frequency-of-frequency applied until nothing changes."""
+    return iterate_histogram(word_counts(spark, base_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +14,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and work tables.
 
     Read from the session (``spark.checkpoint.dir``, or a directory already set
-    on the SparkContext). Raises when neither is set: work tables must live on
-    storage every executor can reach, never on a machine-local folder.
+    on the SparkContext). On a cluster it must be set: work tables must live
+    on storage every executor can reach, never on a machine-local folder. In
+    local mode an unset value is replaced by a fresh temporary folder.
     """
     value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; point it at shared storage "
-            "(HDFS, S3, ...) before running jobs that write work tables"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_DIR_KEY} is not set; point it at shared storage "
+                "(HDFS, S3, ...) before running jobs that write work tables"
+            )
+        # Local mode: every task runs on this machine, so a folder of its own
+        # is shared by construction.
+        value = tempfile.mkdtemp(prefix="lexitally-checkpoints-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
