@@ -29,7 +29,6 @@ DELIMITER = "[^a-zA-Z0-9]"
 _HEAD = "(?s)^.*[a-zA-Z0-9]"
 # Line terminators of a text file: CRLF counts as one terminator.
 LINE_BREAK = "\r\n|\r|\n"
-_FINAL_BREAK = "(\r\n|\r|\n)\\z"
 # A UTF-8 byte-order mark as decoded at the start of a file's first line.
 BOM = "\ufeff"
 # Largest value a 32-bit signed integer parse accepts.
@@ -46,11 +45,13 @@ def token_array(line: str | Column) -> Column:
     Null lines give null (and so no rows when exploded).
     """
     line = _col(line)
-    head = F.regexp_extract(line, _HEAD, 0)
-    return (
-        F.when(line == F.lit(""), F.array(F.lit("")))
-        .when(head == F.lit(""), F.array().cast("array<string>"))
-        .otherwise(F.split(head, DELIMITER))
+    # A non-empty line without letters or digits has no tokens. Every other
+    # line (the empty line included) is its prefix up to the last letter or
+    # digit, split at each delimiter; the empty prefix of an empty line splits
+    # into the one empty token.
+    no_word = (line != F.lit("")) & ~line.rlike("[a-zA-Z0-9]")
+    return F.when(no_word, F.array().cast("array<string>")).otherwise(
+        F.split(F.regexp_extract(line, _HEAD, 0), DELIMITER)
     )
 
 
@@ -61,10 +62,16 @@ def text_lines_array(text: str | Column) -> Column:
     ``'\\n'`` is one empty line. Null or empty text gives null.
     """
     text = _col(text)
-    trimmed = F.regexp_replace(text, _FINAL_BREAK, "")
-    return F.when(text.isNull() | (text == F.lit("")), F.lit(None)).otherwise(
-        F.split(trimmed, LINE_BREAK)
+    n = F.length(text)
+    trimmed = (
+        F.when(text.endswith("\r\n"), text.substr(F.lit(1), n - 2))
+        .when(text.endswith("\n") | text.endswith("\r"), text.substr(F.lit(1), n - 1))
+        .otherwise(text)
     )
+    # CRLF becomes LF by a literal replace; then every remaining CR or LF is
+    # one line end, which a one-character class splits on quickly.
+    unified = F.replace(trimmed, F.lit("\r\n"), F.lit("\n"))
+    return F.when(text.isNull() | (text == F.lit("")), F.lit(None)).otherwise(F.split(unified, "[\r\n]"))
 
 
 def strip_bom(line: str | Column) -> Column:

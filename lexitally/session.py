@@ -58,7 +58,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     so the extra exchange only ever moves small inputs.
     """
     spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
+    # Two tasks per core even out rows of very different sizes.
+    target = min_partitions or 2 * spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)

@@ -30,7 +30,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole to number its lines, so a single file must fit in
     one task's memory; :func:`read_lines` has no such limit.
     """
-    files = spark.read.option("recursiveFileLookup", "true").option("wholetext", "true").text(path)
+    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
     files = files.select(F.input_file_name().alias("path"), F.col("value"))
     return files.select("path", F.posexplode(text_lines_array("value")).alias("line_no", "line")).withColumn(
         "line_no", F.col("line_no").cast("bigint")

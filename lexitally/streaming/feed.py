@@ -157,7 +157,10 @@ def hourly_word_count_stream(
             )
             derive_into(top, ranked.select("window_start", "rank", "word", "cnt"), str(batch_id))
         if vocab is not None:
-            sketches = words.groupBy("window_start").agg(F.hll_sketch_agg("word", HLL_LG_K).alias("sketch"))
+            # DataSketches skips empty strings, so every word gets a one-letter
+            # prefix and the empty word is counted like the others.
+            tagged = F.concat(F.lit("w"), F.col("word"))
+            sketches = words.groupBy("window_start").agg(F.hll_sketch_agg(tagged, HLL_LG_K).alias("sketch"))
             _merge_sketches(vocab, sketches, str(batch_id))
 
     return _run(first_deliveries(feed), "update", handle, checkpoint, available_now)
