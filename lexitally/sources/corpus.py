@@ -36,12 +36,16 @@ def visible_lines(corpus_files: DataFrame, text_lines: DataFrame) -> DataFrame:
 
     Columns: line_id, file_id, path, collection, line_no, line (BOM removed).
     """
-    rows = _visible_rows(corpus_files, text_lines.where(F.col("line").isNotNull()))
-    # Copies share line_id and are equal, so one row per line_id is kept.
-    # Spark aggregates partially before the exchange, so repeated blocks
-    # read in the same task never cross the network twice.
-    deduped = rows.dropDuplicates(["line_id"])
-    return deduped.select(
+    files = visible_files(corpus_files).select("file_id", "path", "collection")
+    # Keep lines of visible files first: only 8-byte file ids are broadcast
+    # (or, for a very large listing, shuffled), never the text.
+    rows = text_lines.where(F.col("line").isNotNull()).join(files.select("file_id"), on="file_id", how="left_semi")
+    # Copies share line_id and are equal rows, so grouping by the whole row
+    # keeps one per line_id. With the text as a grouping key this is a hash
+    # aggregate (partial per task, final after one exchange) instead of the
+    # sort-based plan a first(line) aggregate would need.
+    deduped = rows.select("line_id", "file_id", "line_no", "line").distinct()
+    return deduped.join(files, on="file_id", how="inner").select(
         "line_id", "file_id", "path", "collection", "line_no", strip_bom("line").alias("line")
     )
 
