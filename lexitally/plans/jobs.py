@@ -5,7 +5,9 @@ weighted word sums, the upper-case chain, running counts, and the two-stage
 histogram jobs that hand their first result to the second stage through a
 stored text folder. Each job
 
-* reads the corpus tables under ``base_dir`` (visible files, each line once),
+* reads the corpus tables under a folder (visible files, each line once), or
+  any DataFrame of lines, for example text files read with
+  :mod:`lexitally.sources.textfiles`,
 * writes ``key<TAB>value`` lines sorted by key (UTF-8 byte order for words,
   numeric order for numbers) to its output folder, and
 * returns the stored result read back as typed columns, so what a caller
@@ -17,6 +19,8 @@ Errors propagate: a failed stage fails the whole job.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,39 +43,58 @@ def _read_counts(spark: SparkSession, path: str, key: str, value: str, key_type:
     )
 
 
-def word_count_job(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+def _corpus(spark: SparkSession, source: str | DataFrame) -> DataFrame:
+    """Lines to count: a DataFrame with a ``line`` column (and ``file_id`` or
+    ``path`` plus ``line_no`` for weights), or the folder of corpus tables."""
+    return source if isinstance(source, DataFrame) else corpus.read_corpus_lines(spark, source)
+
+
+def word_count_job(spark: SparkSession, source: str | DataFrame, output_dir: str | None = None) -> DataFrame:
     """word<TAB>cnt lines; fails when the output folder already exists."""
     out = output_dir or work_path(spark, "word-count")
-    write_key_values(corpus.word_counts(spark, base_dir), "word", "cnt", out, mode=FAIL_IF_EXISTS)
+    counts = wordfreq.word_counts(_corpus(spark, source))
+    write_key_values(counts, "word", "cnt", out, mode=FAIL_IF_EXISTS)
     return _read_counts(spark, out, "word", "cnt")
 
 
-def word_weight_sum_job(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
-    """word<TAB>weight_sum lines; fails when the output folder already exists."""
+def word_weight_sum_job(spark: SparkSession, source: str | DataFrame, output_dir: str | None = None) -> DataFrame:
+    """word<TAB>weight_sum lines; fails when the output folder already exists.
+    Weights are drawn from (file_id or path, line_no, pos)."""
     out = output_dir or work_path(spark, "word-weight-sum")
-    write_key_values(corpus.weight_sums(spark, base_dir), "word", "weight_sum", out, mode=FAIL_IF_EXISTS)
+    lines = _corpus(spark, source)
+    id_col = "file_id" if "file_id" in lines.columns else "path"
+    sums = wordfreq.weight_sums(wordfreq.weighted_words(lines, id_col))
+    write_key_values(sums, "word", "weight_sum", out, mode=FAIL_IF_EXISTS)
     return _read_counts(spark, out, "word", "weight_sum")
 
 
-def upper_word_count_job(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+def upper_word_count_job(spark: SparkSession, source: str | DataFrame, output_dir: str | None = None) -> DataFrame:
     """Tokenize and upper-case in one pass, count, write word<TAB>cnt lines,
     replacing earlier output."""
     out = output_dir or work_path(spark, "upper-word-count")
-    write_key_values(corpus.upper_word_counts(spark, base_dir), "word", "cnt", out, mode=REPLACE)
+    counts = wordfreq.upper_word_counts(_corpus(spark, source))
+    write_key_values(counts, "word", "cnt", out, mode=REPLACE)
     return _read_counts(spark, out, "word", "cnt")
 
 
-def upper_word_running_count_job(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+def _upper_running(spark: SparkSession, source: str | DataFrame) -> DataFrame:
+    return wordfreq.running_word_counts(wordfreq.upper_word_counts(_corpus(spark, source)))
+
+
+def upper_word_running_count_job(
+    spark: SparkSession, source: str | DataFrame, output_dir: str | None = None
+) -> DataFrame:
     """word<TAB>running_cnt lines, replacing earlier output."""
     out = output_dir or work_path(spark, "upper-running-count")
-    write_key_values(corpus.upper_running_counts(spark, base_dir), "word", "running_cnt", out, mode=REPLACE)
+    write_key_values(_upper_running(spark, source), "word", "running_cnt", out, mode=REPLACE)
     return _read_counts(spark, out, "word", "running_cnt")
 
 
-def words_by_frequency_job(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+def words_by_frequency_job(spark: SparkSession, source: str | DataFrame, output_dir: str | None = None) -> DataFrame:
     """freq<TAB>word lines sorted by freq, then word."""
     out = output_dir or work_path(spark, "words-by-frequency")
-    swapped = corpus.words_by_frequency(spark, base_dir)
+    counts = wordfreq.word_counts(_corpus(spark, source))
+    swapped = counts.select(F.col("cnt").alias("freq"), "word")
     write_key_values(swapped, "freq", "word", out, mode=REPLACE, order_by=[F.col("freq"), F.col("word")])
     kv = read_key_values(spark, out)
     return kv.select(F.col("key").cast("bigint").alias("freq"), F.col("value").alias("word"))
@@ -85,14 +108,19 @@ def _histogram_of_stored_counts(spark: SparkSession, stored: str) -> DataFrame:
 
 
 def word_count_histogram_job(
-    spark: SparkSession, base_dir: str, output_dir: str | None = None, intermediate_dir: str | None = None
+    spark: SparkSession, source: str | DataFrame, output_dir: str | None = None, intermediate_dir: str | None = None
 ) -> DataFrame:
     """Two chained jobs: store word counts as text, then read them back and
-    write freq<TAB>n_words lines sorted by freq. The intermediate folder is
-    removed after both stages succeed; it is kept for inspection on failure."""
+    write freq<TAB>n_words lines sorted by freq.
+
+    The first stage writes into a fresh folder of this run inside the
+    intermediate folder, and that run folder is removed after both stages
+    succeed; it is kept for inspection when a stage fails."""
     out = output_dir or work_path(spark, "word-count-histogram")
-    inter = intermediate_dir or work_path(spark, "word-count-histogram-stage1")
-    write_key_values(corpus.word_counts(spark, base_dir), "word", "cnt", inter, mode=REPLACE)
+    parent = intermediate_dir or work_path(spark, "word-count-histogram-stage1")
+    inter = f"{parent.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
+    counts = wordfreq.word_counts(_corpus(spark, source))
+    write_key_values(counts, "word", "cnt", inter, mode=REPLACE)
     hist = _histogram_of_stored_counts(spark, inter)
     write_key_values(hist, "freq", "n_words", out, mode=REPLACE)
     fs.delete_own(spark, inter)
@@ -100,28 +128,29 @@ def word_count_histogram_job(
 
 
 def upper_word_count_histogram_job(
-    spark: SparkSession, base_dir: str, output_dir: str | None = None, intermediate_dir: str | None = None
+    spark: SparkSession, source: str | DataFrame, output_dir: str | None = None, intermediate_dir: str | None = None
 ) -> DataFrame:
     """The histogram through the upper-case chain: store upper-cased word
     counts as text, read them back, write freq<TAB>n_words sorted by freq.
     Both folders replace earlier output."""
     out = output_dir or work_path(spark, "upper-histogram")
     inter = intermediate_dir or work_path(spark, "upper-histogram-stage1")
-    write_key_values(corpus.upper_word_counts(spark, base_dir), "word", "cnt", inter, mode=REPLACE)
+    counts = wordfreq.upper_word_counts(_corpus(spark, source))
+    write_key_values(counts, "word", "cnt", inter, mode=REPLACE)
     hist = _histogram_of_stored_counts(spark, inter)
     write_key_values(hist, "freq", "n_words", out, mode=REPLACE)
     return _read_counts(spark, out, "freq", "n_words", key_type="bigint")
 
 
 def integer_running_histogram_job(
-    spark: SparkSession, base_dir: str, output_dir: str | None = None, intermediate_dir: str | None = None
+    spark: SparkSession, source: str | DataFrame, output_dir: str | None = None, intermediate_dir: str | None = None
 ) -> DataFrame:
     """The chained job as written: store word<TAB>running_cnt text, read it
     back, collect every running total and every numeric word, and write
     num<TAB>running_n lines sorted by num. Both folders replace earlier output."""
     out = output_dir or work_path(spark, "integer-running-histogram")
     inter = intermediate_dir or work_path(spark, "integer-running-histogram-stage1")
-    write_key_values(corpus.upper_running_counts(spark, base_dir), "word", "running_cnt", inter, mode=REPLACE)
+    write_key_values(_upper_running(spark, source), "word", "running_cnt", inter, mode=REPLACE)
     stored = _read_counts(spark, inter, "word", "running_cnt")
     result = wordfreq.integer_running_histogram(stored)
     write_key_values(result, "num", "running_n", out, mode=REPLACE)

@@ -81,7 +81,7 @@ def test_histogram_job_removes_its_intermediate_folder(spark, workdir):
     base = sf_dir("sf0.001")
     out, inter = os.path.join(workdir, "hist"), os.path.join(workdir, "stage1")
     result = {tuple(r) for r in jobs.word_count_histogram_job(spark, base, out, inter).collect()}
-    assert not os.path.exists(inter)
+    assert os.listdir(inter) == []
     assert result == {tuple(r) for r in corpus.word_histogram(spark, base).collect()}
     # Rerunning replaces the earlier output.
     again = {tuple(r) for r in jobs.word_count_histogram_job(spark, base, out, inter).collect()}
@@ -95,3 +95,19 @@ def test_histogram_equals_histogram_of_stored_counts(spark, workdir):
                                                                    os.path.join(workdir, "ui")).collect()}
     assert hist == upper
     assert sum(f * n for f, n in hist) == sum(r["cnt"] for r in corpus.word_counts(spark, base).collect())
+
+
+def test_command_line_counts_text_files(spark, workdir):
+    from lexitally.__main__ import JOBS
+    from lexitally.sources.textfiles import read_numbered_lines
+
+    src = os.path.join(workdir, "texts")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.txt"), "w") as fh:
+        fh.write("the cat sat\nThe cat ran\nthe end\n")
+    out = os.path.join(workdir, "out")
+    JOBS["word-count"](spark, read_numbered_lines(spark, src), out)
+    assert _written_lines(out) == ["cat\t2", "end\t1", "ran\t1", "sat\t1", "the\t3"]
+    out2 = os.path.join(workdir, "out2")
+    JOBS["word-weight-sum"](spark, read_numbered_lines(spark, src), out2)
+    assert len(_written_lines(out2)) == 5
