@@ -11,7 +11,9 @@ Spark's file committer writes ``_SUCCESS`` only after every task's output is
 in place, so a snapshot is visible exactly when its ``_SUCCESS`` exists:
 readers never see half a commit, and a crashed attempt is simply ignored.
 The batch name in the folder is the ledger of applied batches, so committing
-a batch that is already present is a no-op. One writer per table is assumed.
+a batch that is already present is a no-op (a stream only ever replays its
+latest batch, so pruning older snapshots keeps the ledger it needs). One
+writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -27,27 +29,42 @@ _NAME = re.compile(r"^v(\d{8})-b(.+)-([0-9a-f]{8})$")
 
 
 class SnapshotTable:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep_own: int | None = None):
+        """``keep_own``: when set, snapshots this object committed in this run
+        are pruned down to the newest ``keep_own`` after each commit, so a
+        long-running stream does not pile up copies. Snapshots written by
+        anyone else, or in an earlier run, are never removed."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keep_own = keep_own
+        self._own: list[str] = []
 
-    def _committed(self) -> list[tuple[int, str, str]]:
+    def _names(self) -> list[tuple[int, str, str]]:
+        """(version, batch, folder) of every snapshot folder, committed or not,
+        newest first. One directory listing."""
         out = []
         for name in fs.list_dir_names(self.spark, self.root):
             m = _NAME.match(name)
-            if m and fs.exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
+            if m:
                 out.append((int(m.group(1)), m.group(2), name))
-        return sorted(out)
+        return sorted(out, reverse=True)
 
-    def applied_batches(self) -> set[str]:
-        return {batch for _, batch, _ in self._committed()}
+    def _is_committed(self, name: str) -> bool:
+        return fs.exists(self.spark, f"{self.root}/{name}/_SUCCESS")
 
     def is_applied(self, batch: str) -> bool:
-        return str(batch) in self.applied_batches()
+        return any(b == str(batch) and self._is_committed(n) for _, b, n in self._names())
+
+    def applied_batches(self) -> set[str]:
+        return {b for _, b, n in self._names() if self._is_committed(n)}
 
     def current_path(self) -> str | None:
-        snaps = self._committed()
-        return f"{self.root}/{snaps[-1][2]}" if snaps else None
+        # Newest first: normally the first folder is committed, so this costs
+        # one listing and one existence check however many snapshots exist.
+        for _, _, name in self._names():
+            if self._is_committed(name):
+                return f"{self.root}/{name}"
+        return None
 
     def read(self) -> DataFrame | None:
         """The latest committed snapshot, or None for an empty table."""
@@ -62,12 +79,18 @@ class SnapshotTable:
         batch = str(batch)
         if not re.fullmatch(r"[A-Za-z0-9_.=-]+", batch):
             raise ValueError(f"batch name {batch!r} must be letters, digits or _.=-")
-        snaps = self._committed()
-        if any(b == batch for _, b, _ in snaps):
+        names = self._names()
+        if any(b == batch and self._is_committed(n) for _, b, n in names):
             return False
-        version = snaps[-1][0] + 1 if snaps else 1
+        # Versions only need to be unique and increasing; a crashed attempt's
+        # number is simply skipped.
+        version = names[0][0] + 1 if names else 1
         target = f"{self.root}/v{version:08d}-b{batch}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(target)
+        self._own.append(target)
+        if self.keep_own:
+            while len(self._own) > self.keep_own:
+                fs.delete_own(self.spark, self._own.pop(0))
         return True
 
 
@@ -94,7 +117,11 @@ class BatchLogTable:
         return sorted(out)
 
     def is_applied(self, batch: str) -> bool:
-        return any(b == str(batch) for b, _ in self._committed())
+        for name in fs.list_dir_names(self.spark, self.root):
+            m = self._PART.match(name)
+            if m and m.group(1) == str(batch) and fs.exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
+                return True
+        return False
 
     def append(self, df: DataFrame, batch: str) -> bool:
         batch = str(batch)

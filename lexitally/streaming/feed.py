@@ -29,7 +29,7 @@ from lexitally.operators.counting import histogram
 from lexitally.operators.ranking import top_k_per_group
 from lexitally.plans.totals import merge_totals
 from lexitally.sources.snapshots import BatchLogTable, SnapshotTable
-from lexitally.streaming.sinks import add_into, append_into, derive_into
+from lexitally.streaming.sinks import KEEP, add_into, append_into, derive_into
 
 FEED_SCHEMA = (
     "event_id bigint, agent string, seq bigint, emitted_at timestamp, received_at timestamp, line string"
@@ -95,7 +95,7 @@ def word_count_stream(
     """Word counts over every delivered row (redeliveries included), merged
     into the counts table after every batch."""
     spark = feed.sparkSession
-    table = SnapshotTable(spark, counts_root)
+    table = SnapshotTable(spark, counts_root, keep_own=KEEP)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         delta = feed_words(batch, []).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
@@ -114,8 +114,8 @@ def dedup_word_count_stream(
     """Word counts with each event counted once; optionally keeps the
     word-frequency histogram of the counts current as well."""
     spark = feed.sparkSession
-    counts = SnapshotTable(spark, counts_root)
-    hist = SnapshotTable(spark, histogram_root) if histogram_root else None
+    counts = SnapshotTable(spark, counts_root, keep_own=KEEP)
+    hist = SnapshotTable(spark, histogram_root, keep_own=KEEP) if histogram_root else None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = batch.where("is_new")
@@ -142,9 +142,9 @@ def hourly_word_count_stream(
     update their (earlier) hour. Optionally keeps the top-k words per hour and
     an HLL sketch of each hour's vocabulary current too."""
     spark = feed.sparkSession
-    counts = SnapshotTable(spark, counts_root)
-    top = SnapshotTable(spark, top_root) if top_root else None
-    vocab = SnapshotTable(spark, vocabulary_root) if vocabulary_root else None
+    counts = SnapshotTable(spark, counts_root, keep_own=KEEP)
+    top = SnapshotTable(spark, top_root, keep_own=KEEP) if top_root else None
+    vocab = SnapshotTable(spark, vocabulary_root, keep_own=KEEP) if vocabulary_root else None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = batch.where("is_new")
@@ -208,7 +208,7 @@ def agent_delivery_stream(
 ) -> StreamingQuery:
     """Rows delivered per agent and emission hour (every delivery counts)."""
     spark = feed.sparkSession
-    table = SnapshotTable(spark, deliveries_root)
+    table = SnapshotTable(spark, deliveries_root, keep_own=KEEP)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         delta = batch.groupBy("agent", _hour()).agg(F.count(F.lit(1)).alias("n_deliveries"))
@@ -222,7 +222,7 @@ def agent_event_stream(
 ) -> StreamingQuery:
     """Distinct and late events per agent and emission hour (first deliveries)."""
     spark = feed.sparkSession
-    table = SnapshotTable(spark, events_root)
+    table = SnapshotTable(spark, events_root, keep_own=KEEP)
     limit = F.expr(f"INTERVAL {LATE_AFTER}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -260,7 +260,7 @@ def word_totals_stream(
     word totals as one atomic commit per batch; updated_at is the latest
     received_at among the batch's lines containing the word."""
     spark = feed.sparkSession
-    table = SnapshotTable(spark, totals_root)
+    table = SnapshotTable(spark, totals_root, keep_own=KEEP)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if table.is_applied(str(batch_id)):

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lexitally.functions import fold_lower, strip_bom, token_array
 from lexitally.sources.corpus import visible_files
 from lexitally.sources.snapshots import SnapshotTable
-from lexitally.streaming.sinks import add_into
+from lexitally.streaming.sinks import KEEP, add_into
 
 LINES_SCHEMA = "line_id bigint, file_id bigint, line_no bigint, byte_offset bigint, line string"
 
@@ -43,7 +43,7 @@ def folder_word_count_stream(
 ) -> StreamingQuery:
     """Merge each batch's word counts into the counts table."""
     spark = lines.sparkSession
-    table = SnapshotTable(spark, counts_root)
+    table = SnapshotTable(spark, counts_root, keep_own=KEEP)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tokens = batch.select(F.explode(token_array(strip_bom("line"))).alias("t"))

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from lexitally.sources.snapshots import BatchLogTable, SnapshotTable
 
+# Snapshots a running stream keeps of each table it writes: the current one
+# and the one before it (which the latest, possibly replayed, batch read).
+KEEP = 2
+
 
 def add_into(
     table: SnapshotTable,
