@@ -35,3 +35,11 @@ def histogram(
 ) -> DataFrame:
     """How many keys share each count value, optionally within groups."""
     return counts.groupBy(*groups, F.col(count_col).alias(freq_col)).agg(F.count(F.lit(1)).alias(n_col))
+
+
+def sort_by_key(df: DataFrame, keys: Sequence[str] | str) -> DataFrame:
+    """Rows in ascending key order: byte order for strings, numeric order for
+    numbers. Spark range-partitions the rows, so the sort is distributed and
+    the output partitions read in order give the sorted sequence."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return df.orderBy(*keys)

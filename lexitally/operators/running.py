@@ -101,3 +101,15 @@ def global_rank(
     values: dict[str, Column | str] = {rank_col: F.lit(1)}
     values.update(cumulative or {})
     return running_total(df, order_by, values, buckets=buckets)
+
+
+def running_sum_by_key(df: DataFrame, key: str, value: str, out: str = "running_sum") -> DataFrame:
+    """(key, out): per key, the sum of ``value`` over this and all smaller keys."""
+    per_key = df.groupBy(key).agg(F.sum(value).alias("_sum"))
+    return running_total(per_key, [key], {out: "_sum"}).select(key, out)
+
+
+def running_count_by_key(df: DataFrame, key: str, out: str = "running_n") -> DataFrame:
+    """(key, out): per key, the number of rows with this or a smaller key."""
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return running_total(per_key, [key], {out: "_n"}).select(key, out)

@@ -63,3 +63,10 @@ def write_key_values(
     order = order_by if order_by is not None else [k]
     out = df.orderBy(*order).select(F.concat(k.cast("string"), F.lit("\t"), v.cast("string")).alias("value"))
     out.write.mode(mode).text(path)
+
+
+def overwrite_key_values(
+    df: DataFrame, key: str | Column, value: str | Column, path: str, order_by: list[Column] | None = None
+) -> None:
+    """:func:`write_key_values` replacing any earlier output at ``path``."""
+    write_key_values(df, key, value, path, mode="overwrite", order_by=order_by)
