@@ -220,20 +220,35 @@ def agent_delivery_stream(
 def agent_event_stream(
     feed: DataFrame, events_root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Distinct and late events per agent and emission hour (first deliveries)."""
+    """Distinct and late events per agent and emission hour.
+
+    Rows are grouped by their own agent and hour first, so an event whose
+    deliveries fall into two groups counts in both; within a group the event
+    is late when its earliest delivery there came more than ``LATE_AFTER``
+    after that delivery's emission. State is kept per (event, agent, hour).
+    """
     spark = feed.sparkSession
     table = SnapshotTable(spark, events_root, keep_own=KEEP)
     limit = F.expr(f"INTERVAL {LATE_AFTER}")
+    per_group = (
+        feed.withColumn("_seen", F.current_timestamp())
+        .groupBy("event_id", "agent", _hour())
+        .agg(
+            F.min_by(F.struct("emitted_at", "received_at"), "received_at").alias("first"),
+            F.min("_seen").alias("_first_seen"),
+            F.max("_seen").alias("_last_seen"),
+        )
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where("is_new")
-        delta = new.groupBy("agent", _hour()).agg(
-            F.count(F.lit(1)).alias("n_events"),
-            F.count(F.when(F.col("received_at") > F.col("emitted_at") + limit, 1)).alias("n_late"),
+        new = batch.where(F.col("_first_seen") == F.col("_last_seen"))
+        late = F.col("first.received_at") > F.col("first.emitted_at") + limit
+        delta = new.groupBy("agent", "window_start").agg(
+            F.count(F.lit(1)).alias("n_events"), F.count(F.when(late, 1)).alias("n_late")
         )
         add_into(table, delta, ["agent", "window_start"], sums=["n_events", "n_late"], batch=str(batch_id))
 
-    return _run(first_deliveries(feed), "update", handle, checkpoint, available_now)
+    return _run(per_group, "update", handle, checkpoint, available_now)
 
 
 def agent_hourly_lines(deliveries: DataFrame, events: DataFrame) -> DataFrame:
