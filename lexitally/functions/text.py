@@ -13,8 +13,8 @@ Tokenizing rule (the classic Hadoop word-count mapper, ``line.split("[^a-zA-Z0-9
 * an empty line yields one empty token, and a non-empty line without any
   letter or digit yields no token at all.
 
-Spark's ``split`` keeps trailing empty pieces, so the line is first cut after
-its last letter or digit (``head``) and only that prefix is split.
+Spark's ``split`` keeps trailing empty pieces, so the pieces after the last
+letter or digit are removed before splitting.
 """
 
 from __future__ import annotations
@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 # Delimiter class of the tokenizer: anything outside ASCII letters and digits.
 DELIMITER = "[^a-zA-Z0-9]"
-# Longest prefix of a line that ends in a letter or digit ((?s) lets '.' cross
-# carriage returns and other control characters).
-_HEAD = "(?s)^.*[a-zA-Z0-9]"
+# The ASCII members of that class (built by rule: code points 0-127 that are
+# not letters or digits), and a pattern for every code point beyond ASCII.
+_ASCII_DELIMITERS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
+_NON_ASCII = "[^\\x00-\\x7F]"
 # Line terminators of a text file: CRLF counts as one terminator.
 LINE_BREAK = "\r\n|\r|\n"
 # A UTF-8 byte-order mark as decoded at the start of a file's first line.
@@ -45,14 +46,17 @@ def token_array(line: str | Column) -> Column:
     Null lines give null (and so no rows when exploded).
     """
     line = _col(line)
-    # A non-empty line without letters or digits has no tokens. Every other
-    # line (the empty line included) is its prefix up to the last letter or
-    # digit, split at each delimiter; the empty prefix of an empty line splits
-    # into the one empty token.
+    # A non-empty line without letters or digits has no tokens.
     no_word = (line != F.lit("")) & ~line.rlike("[a-zA-Z0-9]")
-    return F.when(no_word, F.array().cast("array<string>")).otherwise(
-        F.split(F.regexp_extract(line, _HEAD, 0), DELIMITER)
-    )
+    # Every delimiter becomes one space: ASCII delimiters through a
+    # character-table translate (no regex), then each remaining non-ASCII
+    # code point through one regex pass that only matches those. Trimming
+    # trailing spaces drops the pieces after the last letter or digit, and
+    # splitting on a single literal space keeps the leading and inner empty
+    # pieces. An empty line splits into the one empty token.
+    ascii_spaced = F.translate(line, _ASCII_DELIMITERS, " " * len(_ASCII_DELIMITERS))
+    spaced = F.rtrim(F.regexp_replace(ascii_spaced, _NON_ASCII, " "))
+    return F.when(no_word, F.array().cast("array<string>")).otherwise(F.split(spaced, " "))
 
 
 def text_lines_array(text: str | Column) -> Column:
@@ -68,10 +72,10 @@ def text_lines_array(text: str | Column) -> Column:
         .when(text.endswith("\n") | text.endswith("\r"), text.substr(F.lit(1), n - 1))
         .otherwise(text)
     )
-    # CRLF becomes LF by a literal replace; then every remaining CR or LF is
-    # one line end, which a one-character class splits on quickly.
-    unified = F.replace(trimmed, F.lit("\r\n"), F.lit("\n"))
-    return F.when(text.isNull() | (text == F.lit("")), F.lit(None)).otherwise(F.split(unified, "[\r\n]"))
+    # CRLF, then a lone CR, become LF by literal replaces, so one literal
+    # character splits the lines.
+    unified = F.replace(F.replace(trimmed, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    return F.when(text.isNull() | (text == F.lit("")), F.lit(None)).otherwise(F.split(unified, "\n"))
 
 
 def strip_bom(line: str | Column) -> Column:

@@ -97,9 +97,5 @@ def conversation_word_counts_by_role(spark: SparkSession, base_dir: str) -> Data
 def page_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """word, cnt over raw page HTML; markup is text like any other."""
     pages = read_table(spark, base_dir, "pages")
-    return wordfreq.word_counts(table_lines(pages, "html", keep=["page_id"]))
+    return wordfreq.word_counts(table_lines(pages, "html", keep=["page_id"], id_col="page_id"))
 
-
-def documents_as_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The documents' lines with a ``line_id``-free shape for generic jobs."""
-    return document_lines(spark, base_dir).select("doc_id", "line_no", F.col("line"))

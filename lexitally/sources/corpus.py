@@ -84,7 +84,7 @@ def input_files(corpus_files: DataFrame, text_lines: DataFrame) -> DataFrame:
 def load_corpus(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """``(corpus_files, text_lines)`` stored as parquet under ``base_dir``."""
     files = read_table(spark, base_dir, "corpus_files")
-    lines = spread(read_table(spark, base_dir, "text_lines"))
+    lines = spread(read_table(spark, base_dir, "text_lines"), key="line_id")
     return files, lines
 
 

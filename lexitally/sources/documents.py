@@ -16,12 +16,14 @@ from lexitally.operators.tokens import split_lines
 from lexitally.session import read_table, spread
 
 
-def table_lines(df: DataFrame, text_col: str, keep: Sequence[str]) -> DataFrame:
-    """Lines of every row's text, with ``keep`` columns and a 0-based line_no."""
-    return split_lines(spread(df.select(*keep, text_col)), text_col=text_col, keep=keep)
+def table_lines(df: DataFrame, text_col: str, keep: Sequence[str], id_col: str | None = None) -> DataFrame:
+    """Lines of every row's text, with ``keep`` columns and a 0-based line_no.
+
+    ``id_col`` names a unique row id used to spread a coarse input evenly."""
+    return split_lines(spread(df.select(*keep, text_col), key=id_col), text_col=text_col, keep=keep)
 
 
 def document_lines(spark: SparkSession, base_dir: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Lines of the ``documents`` table: doc_id, line_no, line (plus ``keep``)."""
     keep = list(dict.fromkeys(["doc_id", *keep]))
-    return table_lines(read_table(spark, base_dir, "documents"), "text", keep)
+    return table_lines(read_table(spark, base_dir, "documents"), "text", keep, id_col="doc_id")

@@ -79,4 +79,4 @@ def latest_runs(job_runs: DataFrame, where: Column | None = None) -> DataFrame:
 
 def load_pairs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """``(pair_files, job_runs)`` stored under ``base_dir``."""
-    return spread(read_table(spark, base_dir, "pair_files")), read_table(spark, base_dir, "job_runs")
+    return spread(read_table(spark, base_dir, "pair_files"), key="pair_id"), read_table(spark, base_dir, "job_runs")
