@@ -3,7 +3,7 @@
 Every function returns a ``Column`` built from Spark's own expressions, so the
 work stays inside whole-stage code generation and needs no Python worker.
 
-Tokenizing rule (the classic Hadoop word-count mapper, ``line.split("[^a-zA-Z0-9]")``):
+Tokenizing rule (Java's ``line.split("[^a-zA-Z0-9]")`` applied to each line of a file):
 
 * every character that is not an ASCII letter or digit is one delimiter; a
   supplementary code point such as an emoji is one delimiter, as in Java regex;

@@ -19,7 +19,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the text files under ``path`` (column ``line``).
 
     Files and folders whose names start with '_' or '.' are skipped, and LF,
-    CR LF and CR all end a line, as in Hadoop's line reader.
+    CR LF and CR all end a line.
     """
     return spark.read.option("recursiveFileLookup", "true").text(path).select(F.col("value").alias("line"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck_for, sf_dir
-from lexitally.plans import corpus, documents, reference_sql as R, stored
+from lexitally.plans import corpus, documents, expected_sql as R, stored
 
 CASES = [
     (documents.split_document_lines, R.SPLIT_DOCUMENT_LINES),
@@ -60,12 +60,12 @@ CASES = [
 
 @pytest.mark.parametrize("sf", ["sf0.01"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__module__.split(".")[-1] + "." + q.__name__ for q, _ in CASES])
-def test_query_matches_reference_sql(spark, sf, query, sql):
+def test_query_matches_expected_sql(spark, sf, query, sql):
     base = sf_dir(sf)
     assert_same_rows(query(spark, base), duck_for(base), sql)
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__module__.split(".")[-1] + "." + q.__name__ for q, _ in CASES])
-def test_query_matches_reference_sql_on_dirty_tables(spark, query, sql):
+def test_query_matches_expected_sql_on_dirty_tables(spark, query, sql):
     base = sf_dir("odd")
     assert_same_rows(query(spark, base), duck_for(base), sql)

@@ -52,6 +52,7 @@ def test_numeric_keys_sort_numerically(spark, workdir):
 
 
 def test_text_file_readers_skip_hidden_files(spark, workdir):
+    # Made-up files for the test: one visible, two hidden.
     src = os.path.join(workdir, "corpus")
     os.makedirs(os.path.join(src, "_logs"))
     with open(os.path.join(src, "a.txt"), "w", newline="") as fh:

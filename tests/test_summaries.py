@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from conftest import duck_for, sf_dir
-from lexitally.plans import corpus, reference_sql as R
+from lexitally.plans import corpus, expected_sql as R
 
 
 @pytest.fixture(scope="module")
