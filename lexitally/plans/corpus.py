@@ -213,3 +213,19 @@ def zipf_exponent_fit(spark: SparkSession, base_dir: str, min_count: int = 5) ->
 def iterated_histogram_fixpoint(spark: SparkSession, base_dir: str) -> DataFrame:
     """step, value, n: frequency-of-frequency applied until nothing changes."""
     return iterate_histogram(word_counts(spark, base_dir))
+
+
+def collection_exclusive_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """collection, n_exclusive_words, n_exclusive_tokens, n_words: per
+    collection, the distinct words that occur in no other collection and
+    their tokens, next to its whole vocabulary size (null collection is one
+    group). Shows how much of each collection's vocabulary is its own."""
+    per_collection = word_counts_per_collection(spark, base_dir)
+    spread_of_word = count_by_key(per_collection, "word", out="n_collections")
+    exclusive = spread_of_word.where(F.col("n_collections") == 1).select("word")
+    tagged = per_collection.join(exclusive.withColumn("_own", F.lit(1)), on="word", how="left")
+    return tagged.groupBy("collection").agg(
+        F.count(F.col("_own")).cast("bigint").alias("n_exclusive_words"),
+        F.coalesce(F.sum(F.when(F.col("_own") == 1, F.col("cnt"))), F.lit(0)).cast("bigint").alias("n_exclusive_tokens"),
+        F.count(F.lit(1)).cast("bigint").alias("n_words"),
+    )

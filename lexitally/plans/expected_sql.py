@@ -250,3 +250,10 @@ split_lines AS (
   FROM lines WHERE line = '' OR regexp_matches(line, '[a-zA-Z0-9]')),
 tokens AS (SELECT unnest(ts) AS token FROM split_lines)
 SELECT lower(token) AS word, count(*)::BIGINT AS cnt FROM tokens GROUP BY 1"""
+CORPUS_COLLECTION_EXCLUSIVE_WORDS = CORPUS_TOKENS_CTE + """,
+pc AS (SELECT collection, lower(token) AS word, count(*) AS cnt FROM tokens GROUP BY 1, 2),
+spread AS (SELECT word, count(*) AS n_collections FROM pc GROUP BY 1)
+SELECT collection, count(*) FILTER (WHERE n_collections = 1)::BIGINT AS n_exclusive_words,
+       coalesce(sum(cnt) FILTER (WHERE n_collections = 1), 0)::BIGINT AS n_exclusive_tokens,
+       count(*)::BIGINT AS n_words
+FROM pc JOIN spread USING (word) GROUP BY 1"""

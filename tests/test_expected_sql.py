@@ -46,6 +46,7 @@ CASES = [
     (corpus.top_words, R.CORPUS_TOP_WORDS),
     (corpus.collection_top_words, R.CORPUS_COLLECTION_TOP_WORDS),
     (corpus.word_coverage_curve, R.CORPUS_COVERAGE_CURVE),
+    (corpus.collection_exclusive_words, R.CORPUS_COLLECTION_EXCLUSIVE_WORDS),
     (corpus.list_input_files, R.CORPUS_INPUT_FILES),
     (corpus.undecodable_lines, R.CORPUS_UNREADABLE_LINES),
     (stored.parse_pair_records, R.PAIR_RECORDS),
