@@ -65,3 +65,31 @@ def spread(df: DataFrame, key: str | None = None, min_partitions: int | None = N
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, key) if key else df.repartition(target)
+
+
+# Settings the queries are designed for on a large cluster: adaptive execution
+# (coalescing small shuffle partitions, splitting skewed join partitions, and
+# converting joins to broadcasts only when measured sizes allow it), RocksDB
+# for streaming state that outgrows executor memory, and UTC session time.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def configure(builder: SparkSession.Builder, shuffle_partitions: int | None = None) -> SparkSession.Builder:
+    """Apply :data:`CLUSTER_SETTINGS` to a session builder; ``shuffle_partitions``
+    should be about the input size divided by 256 MB (AQE coalesces the rest)."""
+    for key, value in CLUSTER_SETTINGS.items():
+        builder = builder.config(key, value)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder
