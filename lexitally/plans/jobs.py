@@ -100,9 +100,10 @@ def words_by_frequency_job(spark: SparkSession, source: str | DataFrame, output_
     return kv.select(F.col("key").cast("bigint").alias("freq"), F.col("value").alias("word"))
 
 
-def _histogram_of_stored_counts(spark: SparkSession, stored: str) -> DataFrame:
-    """Second stage: read stored word<TAB>cnt lines (the empty word is a line
-    starting with a tab) and count the words per count value."""
+def histogram_from_saved_counts(spark: SparkSession, stored: str) -> DataFrame:
+    """freq, n_words from a folder of stored word<TAB>cnt lines (the empty
+    word is a line starting with a tab): the second stage of the two-stage
+    histogram jobs, usable on any stored word-count output."""
     counts = _read_counts(spark, stored, "word", "cnt")
     return histogram(counts, "cnt")
 
@@ -121,7 +122,7 @@ def word_count_histogram_job(
     inter = f"{parent.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
     counts = wordfreq.word_counts(_corpus(spark, source))
     write_key_values(counts, "word", "cnt", inter, mode=REPLACE)
-    hist = _histogram_of_stored_counts(spark, inter)
+    hist = histogram_from_saved_counts(spark, inter)
     write_key_values(hist, "freq", "n_words", out, mode=REPLACE)
     fs.delete_own(spark, inter)
     return _read_counts(spark, out, "freq", "n_words", key_type="bigint")
@@ -137,7 +138,7 @@ def upper_word_count_histogram_job(
     inter = intermediate_dir or work_path(spark, "upper-histogram-stage1")
     counts = wordfreq.upper_word_counts(_corpus(spark, source))
     write_key_values(counts, "word", "cnt", inter, mode=REPLACE)
-    hist = _histogram_of_stored_counts(spark, inter)
+    hist = histogram_from_saved_counts(spark, inter)
     write_key_values(hist, "freq", "n_words", out, mode=REPLACE)
     return _read_counts(spark, out, "freq", "n_words", key_type="bigint")
 
