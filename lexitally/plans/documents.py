@@ -8,7 +8,6 @@ the caller acts on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lexitally.functions import fold_lower, fold_upper
 from lexitally.operators.tokens import tokenize

@@ -32,12 +32,3 @@ def delete_own(spark: SparkSession, path: str) -> None:
     if fs.exists(hpath):
         fs.delete(hpath, True)
 
-
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file; fails when it already exists."""
-    fs, hpath = _fs_and_path(spark, path)
-    out = fs.create(hpath, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()

@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 from lexitally.functions import is_hidden_path
 from lexitally.session import read_table, spread
 
-# Largest value a signed 64-bit count can hold, as text for the digit check.
-INT64_MAX = 9223372036854775807
-
-
 def split_record(record: str | Column) -> tuple[Column, Column]:
     """(key, value) of a stored line: key up to the first tab; value after it,
     or '' without a tab. Later tabs stay in the value; nothing is trimmed."""

@@ -40,21 +40,6 @@ def add_into(
     return table.commit(merged, batch)
 
 
-def replace_into(table: SnapshotTable, delta: DataFrame, keys: Sequence[str], batch: str) -> bool:
-    """Merge ``delta`` into ``table``: rows of ``delta`` replace the rows with
-    the same key; other rows stay."""
-    if table.is_applied(batch):
-        return False
-    current = table.read()
-    if current is None:
-        merged = delta
-    else:
-        merged = current.join(delta.select(*keys), on=list(keys), how="left_anti").unionByName(
-            delta.select(*current.columns)
-        )
-    return table.commit(merged, batch)
-
-
 def derive_into(table: SnapshotTable, derived: DataFrame, batch: str) -> bool:
     """Commit a table recomputed from another sink table after a batch."""
     if table.is_applied(batch):

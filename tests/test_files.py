@@ -112,3 +112,12 @@ def test_command_line_counts_text_files(spark, workdir):
     out2 = os.path.join(workdir, "out2")
     JOBS["word-weight-sum"](spark, read_numbered_lines(spark, src), out2)
     assert len(_written_lines(out2)) == 5
+
+
+def test_overwrite_key_values_replaces_output(spark, workdir):
+    from lexitally.sources.textfiles import overwrite_key_values
+
+    out = os.path.join(workdir, "o")
+    overwrite_key_values(spark.createDataFrame([("a", 1)], "k string, v bigint"), "k", "v", out)
+    overwrite_key_values(spark.createDataFrame([("b", 2), ("", 3)], "k string, v bigint"), "k", "v", out)
+    assert _written_lines(out) == ["\t3", "b\t2"]

@@ -5,7 +5,6 @@ micro-batch exactly once."""
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from lexitally.sources.snapshots import BatchLogTable, SnapshotTable
 from lexitally.streaming import feed as S

@@ -137,3 +137,13 @@ def test_weight_distribution(spark):
     assert set(counts) == set(range(-9, 10))
     assert abs(counts[0] / 200000 - 0.1) < 0.005
     assert all(abs(counts[v] / 200000 - 0.05) < 0.004 for v in range(-9, 10) if v != 0)
+
+
+def test_swap_and_unit_weights(spark):
+    from lexitally.operators.tokens import swap_key_value, unit_weights
+
+    counts = spark.createDataFrame([("a", 2), ("", 1)], "word string, cnt bigint")
+    assert sorted(tuple(r) for r in swap_key_value(counts).collect()) == [(1, ""), (2, "a")]
+    weighted = unit_weights(counts.select("word"))
+    assert [r["weight"] for r in weighted.collect()] == [1, 1]
+    assert dict(weighted.dtypes)["weight"] == "bigint"
