@@ -124,7 +124,9 @@ def word_count_histogram_job(
     write_key_values(counts, "word", "cnt", inter, mode=REPLACE)
     hist = histogram_from_saved_counts(spark, inter)
     write_key_values(hist, "freq", "n_words", out, mode=REPLACE)
-    fs.delete_own(spark, inter)
+    # Remove only what this run made: its stage folder, and the parent too
+    # when the job chose that parent itself.
+    fs.delete_own(spark, inter if intermediate_dir else parent)
     return _read_counts(spark, out, "freq", "n_words", key_type="bigint")
 
 

@@ -136,3 +136,15 @@ def test_folder_stream_reads_each_file_once_and_skips_hidden(spark, workdir):
     land("b1", [(1, 1, 0, 0, "﻿Hello world"), (3, 1, 2, 30, "hello"), (4, 2, 0, 0, "not visible")])
     folder_word_count_stream(read_line_files(spark, landing), files, counts, ck).awaitTermination()
     assert _table(spark, counts) == [("hello", 2), ("world", 1)]
+
+
+def test_results_do_not_depend_on_batch_sizes(spark, workdir):
+    landing = f"{workdir}/landing"
+    for i in range(len(BATCHES)):
+        _land(spark, landing, i)
+    results = []
+    for per_trigger, name in [(1, "one"), (None, "all")]:
+        feed = S.read_feed(spark, landing, max_files_per_trigger=per_trigger)
+        S.hourly_word_count_stream(feed, f"{workdir}/{name}", f"{workdir}/ck-{name}").awaitTermination()
+        results.append(_table(spark, f"{workdir}/{name}"))
+    assert results[0] == results[1]
