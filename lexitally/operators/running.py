@@ -25,10 +25,17 @@ from lexitally.session import checkpoint_dir
 _BUCKET = "_bucket"
 
 
+# Upper bound on buckets: keeps the broadcast offsets table and the number of
+# checkpointed files small; a billion distinct keys still make buckets of
+# about 250,000 rows.
+MAX_BUCKETS = 4096
+
+
 def default_buckets(df: DataFrame) -> int:
+    """One bucket per shuffle partition or core, at most :data:`MAX_BUCKETS`."""
     spark = df.sparkSession
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(shuffle, spark.sparkContext.defaultParallelism)
+    return min(max(shuffle, spark.sparkContext.defaultParallelism), MAX_BUCKETS)
 
 
 def running_total(
