@@ -1,0 +1,2 @@
+"""DataFrame-to-DataFrame building blocks: tokens, counts, running totals,
+rankings, sketches and fits."""
