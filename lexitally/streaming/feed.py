@@ -297,9 +297,14 @@ def watermarked_hourly_count_stream(
     feed: DataFrame, output_dir: str, checkpoint: str, lateness: str = LATE_AFTER, available_now: bool = True
 ) -> StreamingQuery:
     """Hourly word counts that close each hour once the event-time watermark
-    (latest emitted_at minus ``lateness``) passes its end; lines arriving
-    after that are dropped. Closed hours are appended to a parquet folder by
-    Spark's exactly-once file sink, and dedup state expires with the hour."""
+    (latest emitted_at minus ``lateness``) passes its end.
+
+    A line is dropped when it arrives in a micro-batch after the one that
+    closed its hour (with two stateful operators Spark filters late rows
+    against the previous batch's watermark, so a line arriving in the very
+    batch that closes its hour still counts). Closed hours are appended to a
+    parquet folder by Spark's exactly-once file sink, and dedup state expires
+    with the hour, so state stays bounded."""
     deduped = feed.withWatermark("emitted_at", lateness).dropDuplicatesWithinWatermark(["event_id"])
     words = feed_words(deduped, ["emitted_at"])
     counts = words.groupBy(F.window("emitted_at", "1 hour").alias("w"), "word").agg(

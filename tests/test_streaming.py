@@ -148,3 +148,24 @@ def test_results_do_not_depend_on_batch_sizes(spark, workdir):
         S.hourly_word_count_stream(feed, f"{workdir}/{name}", f"{workdir}/ck-{name}").awaitTermination()
         results.append(_table(spark, f"{workdir}/{name}"))
     assert results[0] == results[1]
+
+
+def test_watermark_closes_hours_and_drops_late_lines(spark, workdir):
+    landing, out = f"{workdir}/landing", f"{workdir}/out"
+    # Made-up feed: (event_id, emitted min, received min, line) per arrival batch.
+    waves = [
+        [(1, 10, 11, "alpha")],
+        [(2, 70, 71, "beta"), (3, 150, 151, "gamma")],
+        [(5, 210, 211, "delta")],
+        [(4, 20, 215, "late")],
+    ]
+    for i, wave in enumerate(waves):
+        rows = [(e, "edge-1", e, _ts(em), _ts(rc), line) for e, em, rc, line in wave]
+        spark.createDataFrame(rows, S.FEED_SCHEMA).coalesce(1).write.parquet(f"{landing}/b{i:04d}")
+    feed = S.read_feed(spark, landing, max_files_per_trigger=1)
+    S.watermarked_hourly_count_stream(feed, out, f"{workdir}/ck").awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).select("window_start", "word", "cnt").collect())
+    # Hours 0-2 closed once the watermark (latest emission minus 10 minutes)
+    # passed their end; the line emitted at 00:20 arrived in a batch after the
+    # one that closed hour 0 and is dropped; hour 3 is still open.
+    assert got == [(T0, "alpha", 1), (_ts(60), "beta", 1), (_ts(120), "gamma", 1)]
