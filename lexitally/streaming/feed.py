@@ -147,21 +147,30 @@ def hourly_word_count_stream(
     vocab = SnapshotTable(spark, vocabulary_root, keep_own=KEEP) if vocabulary_root else None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where("is_new")
+        # The batch feeds several outputs; keep it so the stateful plan
+        # behind it runs once.
+        new = batch.where("is_new").persist()
         words = feed_words(new, [_hour()])
         delta = words.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("cnt"))
         add_into(counts, delta, ["window_start", "word"], sums=["cnt"], batch=str(batch_id))
-        if top is not None and counts.read() is not None:
+        if top is not None and not top.is_applied(str(batch_id)):
+            # Only hours that received lines can change their ranking.
+            touched = delta.select("window_start").distinct()
+            current = counts.read().join(touched, on="window_start", how="left_semi")
             ranked = top_k_per_group(
-                counts.read(), ["window_start"], [F.col("cnt").desc(), F.col("word").asc()], top_k
-            )
-            derive_into(top, ranked.select("window_start", "rank", "word", "cnt"), str(batch_id))
+                current, ["window_start"], [F.col("cnt").desc(), F.col("word").asc()], top_k
+            ).select("window_start", "rank", "word", "cnt")
+            earlier = top.read()
+            if earlier is not None:
+                ranked = earlier.join(touched, on="window_start", how="left_anti").unionByName(ranked)
+            derive_into(top, ranked, str(batch_id))
         if vocab is not None:
             # DataSketches skips empty strings, so every word gets a one-letter
             # prefix and the empty word is counted like the others.
             tagged = F.concat(F.lit("w"), F.col("word"))
             sketches = words.groupBy("window_start").agg(F.hll_sketch_agg(tagged, HLL_LG_K).alias("sketch"))
             _merge_sketches(vocab, sketches, str(batch_id))
+        new.unpersist()
 
     return _run(first_deliveries(feed), "update", handle, checkpoint, available_now)
 
