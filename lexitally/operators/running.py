@@ -47,6 +47,9 @@ def running_total(
 ) -> DataFrame:
     """Add one cumulative column per ``values`` entry.
 
+    Runs one Spark job while building the result: the bucketed rows are
+    checkpointed (see the module docstring).
+
     ``order_by`` must make the order total (ties would make the running value
     of tied rows depend on their physical order). Each output column is the
     sum of its value over this row and every earlier row of the same

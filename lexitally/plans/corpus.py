@@ -2,7 +2,9 @@
 once, byte-order marks removed): counts, histograms, rankings, statistics.
 
 Each query takes the session and the folder holding ``corpus_files`` and
-``text_lines`` and returns a lazy DataFrame.
+``text_lines`` and returns a DataFrame; running totals, ranks and the
+histogram fixpoint materialize their intermediate rows in the checkpoint
+folder while it is built, the rest runs when the caller acts on it.
 """
 
 from __future__ import annotations

@@ -1,8 +1,9 @@
 """Queries over text stored in table columns: documents, conversations, pages.
 
 Each query takes the session and the folder holding the tables
-(``<base_dir>/<table>.parquet``) and returns a DataFrame; nothing runs until
-the caller acts on it.
+(``<base_dir>/<table>.parquet``) and returns a DataFrame. Queries with running
+totals checkpoint their bucketed rows while the DataFrame is built; everything
+else runs when the caller acts on it.
 """
 
 from __future__ import annotations
