@@ -56,3 +56,14 @@ def test_named_running_operators(spark):
     assert _rows(running_sum_by_key(df, "word", "v")) == [("", 4), ("a", 5), ("b", 10)]
     assert _rows(running_count_by_key(df, "word")) == [("", 1), ("a", 2), ("b", 4)]
     assert [r[0] for r in sort_by_key(df, "word").collect()] == ["", "a", "b", "b"]
+
+
+def test_spread_only_moves_coarse_inputs(spark):
+    from lexitally.session import spread
+
+    coarse = spark.range(1000).coalesce(1)
+    spread_out = spread(coarse, key="id", min_partitions=6)
+    assert spread_out.rdd.getNumPartitions() == 6
+    assert spread_out.count() == 1000
+    fine = spark.range(0, 1000, 1, 12)
+    assert spread(fine, key="id", min_partitions=6) is fine
