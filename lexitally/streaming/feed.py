@@ -51,7 +51,8 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """Per event, its earliest delivery plus ``is_new`` (first seen in the
     current micro-batch) and ``n_deliveries`` so far. Run in update mode."""
-    kept = F.struct("agent", "seq", "emitted_at", "received_at", "line")
+    # Only what the outputs use is kept in state (seq is not needed).
+    kept = F.struct("agent", "emitted_at", "received_at", "line")
     per_event = (
         feed.withColumn("_seen", F.current_timestamp())
         .groupBy("event_id")
