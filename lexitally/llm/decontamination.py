@@ -7,8 +7,8 @@ in the window, the postings of those words meet at one position exactly where th
 window may begin. The few positions left are compared word by word.
 
 Everything is Spark expressions, joins and aggregations. The documents are read
-three times (word frequencies, postings, comparison), and only postings and
-candidate positions are shuffled by key.
+in a pass each for word frequencies, postings, comparison and lengths. Postings,
+candidate positions and the texts of documents with a candidate are shuffled.
 
 Words are runs of ASCII letters and digits and of characters beyond ASCII; A-Z
 count as a-z. Null texts have no words. An item of fewer words than a window is
@@ -27,6 +27,8 @@ from lexitally.session import checkpoint_dir, read_table
 
 UPPER, LOWER = string.ascii_uppercase, string.ascii_lowercase
 GAPS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
+#: Up to so many document ids (some 40 MB) are sent to every executor; more are joined by shuffle.
+BROADCAST_IDS = 1_000_000
 
 
 def word_array(text: str | Column) -> Column:
@@ -150,26 +152,36 @@ def phrase_matches(
     # The terms are joined several times and cost a pass over the documents.
     checkpoint_dir(docs.sparkSession)
     rare = rare.checkpoint()
-    starts = (
-        phrase_candidates(postings(docs, rare, id_col, text_col), rare)
-        .join(windows, "window")
-        .groupBy("doc")
-        .agg(F.collect_list(F.struct("start", "words", "items")).alias("candidates"))
+    starts = phrase_candidates(postings(docs, rare, id_col, text_col), rare).checkpoint()
+    candidates = (
+        starts.join(windows, "window").groupBy("doc").agg(F.collect_list(F.struct("start", "words", "items")).alias("found"))
     )
-    words = docs.select(F.col(id_col).alias("id"), word_array(text_col).alias("text_words"))
-    exact = F.filter(
-        F.coalesce("candidates", F.array()),
-        lambda c: F.slice("text_words", c["start"] + 1, F.size(c["words"])) == c["words"],
-    )
-    hits = words.join(starts, words["id"].eqNullSafe(starts["doc"]), "left").select(
-        "id", F.size("text_words").cast("long").alias("n_words"), exact.alias("hits")
+    # Only documents with a candidate are compared, so other texts stay where they are.
+    ids = starts.select("doc").distinct().checkpoint()
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = texts.join(ids, texts["id"].eqNullSafe(ids["doc"]), "left_semi")
+
+    def exact(words: Column) -> Column:
+        return F.filter("found", lambda c: F.slice(words, c["start"] + 1, F.size(c["words"])) == c["words"])
+
+    # The one-element array has the text split once, not once for each candidate.
+    hits = texts.join(candidates, texts["id"].eqNullSafe(candidates["doc"])).select(
+        "doc", F.transform(F.array(word_array("text")), exact)[0].alias("hits")
     )
     places = F.transform("hits", lambda h: F.sequence(h["start"], h["start"] + F.size(h["words"]) - 1))
-    return hits.select(
-        F.col("id").alias(id_col),
-        "n_words",
+    hits = hits.select(
+        "doc",
         F.size(F.array_distinct(F.flatten(places))).cast("long").alias("n_hit"),
         F.array_sort(F.array_distinct(F.flatten("hits.items"))).alias("items"),
+    ).distinct()
+    lengths = docs.select(id_col, F.size(word_array(text_col)).cast("long").alias("n_words"))
+    return lengths.join(hits, lengths[id_col].eqNullSafe(hits["doc"]), "left").select(
+        id_col,
+        "n_words",
+        F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
     )
 
 
