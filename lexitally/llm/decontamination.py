@@ -23,12 +23,11 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexitally.llm.sized import broadcast_if_small
 from lexitally.session import checkpoint_dir, read_table
 
 UPPER, LOWER = string.ascii_uppercase, string.ascii_lowercase
 GAPS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
-#: Up to so many document ids (some 40 MB) are sent to every executor; more are joined by shuffle.
-BROADCAST_IDS = 1_000_000
 
 
 def word_array(text: str | Column) -> Column:
@@ -64,7 +63,7 @@ def rare_terms(docs: DataFrame, windows: DataFrame, terms: int, id_col: str, tex
     places = windows.select("window", F.posexplode("words").alias("offset", "word"))
     counts = (
         document_words(docs, id_col, text_col)
-        .join(places.select("word").distinct(), "word", "left_semi")
+        .join(broadcast_if_small(places.select("word").distinct()), "word", "left_semi")
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -80,8 +79,9 @@ def rare_terms(docs: DataFrame, windows: DataFrame, terms: int, id_col: str, tex
 def postings(docs: DataFrame, rare: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(doc, position, window, offset): where the rare words of windows occur."""
     # Words are dropped before a posting is repeated for each window that has it.
-    found = document_words(docs, id_col, text_col).join(rare.select("word").distinct(), "word", "left_semi")
-    return found.join(rare, "word").select("doc", "position", "window", "offset")
+    words = broadcast_if_small(rare.select("word").distinct())
+    found = document_words(docs, id_col, text_col).join(words, "word", "left_semi")
+    return found.join(broadcast_if_small(rare), "word").select("doc", "position", "window", "offset")
 
 
 def phrase_candidates(found: DataFrame, rare: DataFrame) -> DataFrame:
@@ -157,9 +157,7 @@ def phrase_matches(
         starts.join(windows, "window").groupBy("doc").agg(F.collect_list(F.struct("start", "words", "items")).alias("found"))
     )
     # Only documents with a candidate are compared, so other texts stay where they are.
-    ids = starts.select("doc").distinct().checkpoint()
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    ids = broadcast_if_small(starts.select("doc").distinct())
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     texts = texts.join(ids, texts["id"].eqNullSafe(ids["doc"]), "left_semi")
 
