@@ -142,17 +142,27 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     return ContextTrees.fit(found) if len(found) else ContextTrees([], np.zeros(0), np.zeros(0))
 
 
-def predict_languages(
-    docs: DataFrame, trees: ContextTrees, id_col: str = "doc_id", text_col: str = "text", keep: Iterable[str] = ()
-) -> DataFrame:
-    """(id_col, keep..., lang_pred, score) of every row."""
+def predictor(trees: ContextTrees):
+    """Column function: the predicted language and its score as a struct."""
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(trees.predict(texts), columns=["lang_pred", "score"])
 
+    return predict
+
+
+def recognized(docs: DataFrame, trees: ContextTrees, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text has a language."""
+    return docs.where(predictor(trees)(text_col)["lang_pred"] != UNKNOWN)
+
+
+def predict_languages(
+    docs: DataFrame, trees: ContextTrees, id_col: str = "doc_id", text_col: str = "text", keep: Iterable[str] = ()
+) -> DataFrame:
+    """(id_col, keep..., lang_pred, score) of every row."""
     columns = [id_col, *keep]
-    return docs.select(*columns, predict(text_col).alias("found")).select(*columns, "found.*")
+    return docs.select(*columns, predictor(trees)(text_col).alias("found")).select(*columns, "found.*")
 
 
 def held_out(id_col: str) -> Column:
