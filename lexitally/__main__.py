@@ -16,7 +16,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from lexitally.plans import jobs
-from lexitally.sources.textfiles import read_numbered_lines
+from lexitally.sources.textfiles import read_lines, read_numbered_lines
 
 JOBS = {
     "word-count": jobs.word_count_job,
@@ -42,7 +42,11 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"lexitally {args.job}").getOrCreate()
     try:
-        source = read_numbered_lines(spark, args.input) if args.text else args.input
+        source = args.input
+        if args.text:
+            # Only weights depend on line numbers, which take reading each file whole.
+            read = read_numbered_lines if args.job == "word-weight-sum" else read_lines
+            source = read(spark, args.input)
         kwargs = {"intermediate_dir": args.intermediate} if args.job in TWO_STAGE else {}
         JOBS[args.job](spark, source, args.output, **kwargs)
         return 0

@@ -81,7 +81,7 @@ def text_lines_array(text: str | Column) -> Column:
 def strip_bom(line: str | Column) -> Column:
     """Remove one leading U+FEFF, leaving everything else unchanged."""
     line = _col(line)
-    return F.when(line.startswith(BOM), F.substring(line, 2, 1 << 30)).otherwise(line)
+    return F.when(line.startswith(BOM), line.substr(F.lit(2), F.length(line))).otherwise(line)
 
 
 def fold_lower(token: str | Column) -> Column:

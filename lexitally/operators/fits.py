@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +45,7 @@ def zipf_fit(counts: DataFrame, min_count: int = 5) -> DataFrame:
     )
 
 
-def iterate_histogram(counts: DataFrame, count_col: str = "cnt", max_steps: int = 64) -> DataFrame:
+def iterate_histogram(counts: DataFrame, count_col: str = "cnt") -> DataFrame:
     """Apply frequency-of-frequency until the multiset stops changing.
 
     C0 is the multiset of ``count_col``; C_i holds, for each distinct value
@@ -56,15 +58,13 @@ def iterate_histogram(counts: DataFrame, count_col: str = "cnt", max_steps: int
     checkpoint_dir(counts.sparkSession)
     prev = histogram(counts, count_col, freq_col="value", n_col="n").checkpoint(eager=True)
     steps = []
-    for step in range(1, max_steps + 1):
+    for step in count(1):
         cur = histogram(prev, "n", freq_col="value", n_col="n").checkpoint(eager=True)
         steps.append(cur.select(F.lit(step).cast("bigint").alias("step"), "value", "n"))
         same = cur.exceptAll(prev).isEmpty() and prev.exceptAll(cur).isEmpty()
         if same:
             break
         prev = cur
-    else:
-        raise RuntimeError(f"no fixpoint within {max_steps} steps")
     out = steps[0]
     for s in steps[1:]:
         out = out.unionByName(s)

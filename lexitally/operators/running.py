@@ -25,17 +25,11 @@ from lexitally.session import checkpoint_dir
 _BUCKET = "_bucket"
 
 
-# Upper bound on buckets: keeps the broadcast offsets table and the number of
-# checkpointed files small; a billion distinct keys still make buckets of
-# about 250,000 rows.
-MAX_BUCKETS = 4096
-
-
 def default_buckets(df: DataFrame) -> int:
-    """One bucket per shuffle partition or core, at most :data:`MAX_BUCKETS`."""
+    """One bucket per shuffle partition or core, whichever is more."""
     spark = df.sparkSession
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return min(max(shuffle, spark.sparkContext.defaultParallelism), MAX_BUCKETS)
+    return max(shuffle, spark.sparkContext.defaultParallelism)
 
 
 def running_total(
@@ -91,7 +85,11 @@ def running_total(
         # One row per bucket: bounded by the bucket count, safe to broadcast.
         offsets = F.broadcast(offsets)
 
-    joined = local.join(offsets, on=[_BUCKET, *parts], how="inner")
+    # Null groups are groups like any other.
+    keys = [_BUCKET, *parts]
+    offsets = offsets.withColumnsRenamed({k: f"_k_{i}" for i, k in enumerate(keys)})
+    same = [F.col(k).eqNullSafe(F.col(f"_k_{i}")) for i, k in enumerate(keys)]
+    joined = local.join(offsets, on=same, how="inner")
     out_cols = [c for c in df.columns if c not in vals]
     return joined.select(
         *out_cols,

@@ -5,10 +5,8 @@
 * quantiles of the count distribution: Spark's mergeable
   Greenwald-Khanna summaries (``percentile_approx``), rank error
   ``1 / accuracy``;
-* heavy hitters: the exact per-word counts Spark's partial aggregation
-  already produces (hash maps per task that spill to disk, so memory stays
-  bounded), filtered against the token total; exact counts trivially meet any
-  error bound a sketch would promise.
+* heavy hitters: a frequent-items sketch (``approx_top_k``) with a fixed number of
+  tracked values.
 """
 
 from __future__ import annotations
@@ -40,7 +38,17 @@ def approx_quantiles(
     )
 
 
-def heavy_hitters(counts: DataFrame, key: str, count: str, share: float, out: str = "cnt_estimate") -> DataFrame:
-    """Keys whose count is at least ``share`` of the total, with their counts."""
-    total = counts.agg(F.sum(count)).scalar()
-    return counts.where(F.col(count) >= F.lit(share) * total).select(key, F.col(count).cast("bigint").alias(out))
+def heavy_hitters(
+    df: DataFrame, col: str, share: float, tracked: int = 65_536, out: str = "cnt_estimate"
+) -> DataFrame:
+    """Values that make up at least ``share`` of all rows, with estimated counts.
+
+    Each task tracks ``tracked`` values at most, so memory does not grow with the
+    number of distinct values. At most ``1 / share`` values can qualify; twice as many
+    are taken from the sketch, as estimates may be too high.
+    """
+    top = F.call_function("approx_top_k", F.col(col), F.lit(int(2 / share)), F.lit(tracked))
+    found = df.agg(top.alias("top"), F.count(F.lit(1)).alias("n")).select("n", F.explode("top").alias("t"))
+    return found.where(F.col("t.count") >= F.lit(share) * F.col("n")).select(
+        F.col("t.item").alias(col), F.col("t.count").cast("bigint").alias(out)
+    )

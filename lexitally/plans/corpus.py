@@ -26,7 +26,7 @@ from lexitally.sources.corpus import input_files, load_corpus, read_corpus_lines
 # ---------------------------------------------------------------- reading
 def read_text_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """line_id, file_id, path, line_no, line: each line of each visible file once."""
-    return read_corpus_lines(spark, base_dir).select("line_id", "file_id", "path", "line_no", "line")
+    return read_corpus_lines(spark, base_dir, ["path"]).select("line_id", "file_id", "path", "line_no", "line")
 
 
 def list_input_files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def word_counts_per_file(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def word_counts_per_collection(spark: SparkSession, base_dir: str) -> DataFrame:
     """collection, word, cnt (null collection is one group)."""
-    return wordfreq.word_counts(read_corpus_lines(spark, base_dir), groups=["collection"])
+    return wordfreq.word_counts(read_corpus_lines(spark, base_dir, ["collection"]), groups=["collection"])
 
 
 def histogram_per_collection(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -181,8 +181,8 @@ def word_coverage_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """rank, word, cnt, cum_cnt, cum_share for all words by falling count."""
     counts = word_counts(spark, base_dir)
     ranked = global_rank(counts, _by_count(), cumulative={"cum_cnt": "cnt"})
-    # Scalar subquery: Spark computes the token total once and inlines it.
-    total = counts.agg(F.sum("cnt")).scalar()
+    # The last running total is that of all tokens; the ranked rows are stored already.
+    total = ranked.agg(F.max("cum_cnt")).scalar()
     return ranked.select("rank", "word", "cnt", "cum_cnt", (F.col("cum_cnt") / total).alias("cum_share"))
 
 
@@ -197,7 +197,9 @@ def approx_vocabulary_size(spark: SparkSession, base_dir: str, rsd: float = 0.00
 
 def approx_heavy_hitters(spark: SparkSession, base_dir: str, share: float = 0.001) -> DataFrame:
     """word, cnt_estimate of the words making up at least ``share`` of all tokens."""
-    return heavy_hitters(word_counts(spark, base_dir), "word", "cnt", share)
+    lines = read_corpus_lines(spark, base_dir)
+    words = lines.select(F.explode(token_array("line")).alias("t")).select(F.lower("t").alias("word"))
+    return heavy_hitters(words, "word", share)
 
 
 def approx_frequency_quantiles(

@@ -119,14 +119,15 @@ def word_count_histogram_job(
     succeed; it is kept for inspection when a stage fails."""
     out = output_dir or work_path(spark, "word-count-histogram")
     parent = intermediate_dir or work_path(spark, "word-count-histogram-stage1")
+    existed = fs.exists(spark, parent)
     inter = f"{parent.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
     counts = wordfreq.word_counts(_corpus(spark, source))
     write_key_values(counts, "word", "cnt", inter, mode=REPLACE)
     hist = histogram_from_saved_counts(spark, inter)
     write_key_values(hist, "freq", "n_words", out, mode=REPLACE)
-    # Remove only what this run made: its stage folder, and the parent too
-    # when the job chose that parent itself.
-    fs.delete_own(spark, inter if intermediate_dir else parent)
+    # Remove only what this run made: the whole intermediate folder, or its part of
+    # one that was there before.
+    fs.delete_own(spark, inter if existed else parent)
     return _read_counts(spark, out, "freq", "n_words", key_type="bigint")
 
 

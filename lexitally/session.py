@@ -49,22 +49,22 @@ def read_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, table))
 
 
-def spread(df: DataFrame, key: str | None = None, min_partitions: int | None = None) -> DataFrame:
-    """Redistribute ``df`` over the cluster when its scan yields too few tasks.
-
-    A parquet file with one row group is read by one task, so the CPU-heavy
-    tokenizing after it would run on one core. Large inputs made of many files
-    or row groups already have enough partitions and are returned unchanged,
-    so the extra exchange only ever moves small inputs. With ``key`` (a
-    unique id) rows are hash-partitioned on it, which is deterministic on
-    retry without the local sort a round-robin repartition needs.
+INPUT_PARTITIONS_KEY = "spark.lexitally.inputPartitions"
+
+
+def spread(df: DataFrame, key: str | None = None, partitions: int | None = None) -> DataFrame:
+    """Redistribute ``df`` before work that is heavy for each row, if asked to.
+
+    A parquet file with one row group is read by one task, so tokenizing it runs on
+    one core. Set ``spark.lexitally.inputPartitions`` (or ``partitions``) to deal such
+    inputs out to that many tasks. Unset, rows stay where they are read, which is
+    right for inputs of many files or row groups. With ``key`` (a unique id) rows are
+    hash-partitioned on it, which is deterministic on retry.
     """
-    spark = df.sparkSession
-    # Two tasks per core even out rows of very different sizes.
-    target = min_partitions or 2 * spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    n = partitions or int(df.sparkSession.conf.get(INPUT_PARTITIONS_KEY, "0"))
+    if not n:
         return df
-    return df.repartition(target, key) if key else df.repartition(target)
+    return df.repartition(n, key) if key else df.repartition(n)
 
 
 # Settings the queries are designed for on a large cluster: adaptive execution

@@ -11,11 +11,13 @@ and removes one leading byte-order mark from a file's first line.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions import is_hidden_path, strip_bom
-from lexitally.session import read_table, spread
+from lexitally.session import read_table
 
 
 def visible_files(corpus_files: DataFrame) -> DataFrame:
@@ -23,36 +25,42 @@ def visible_files(corpus_files: DataFrame) -> DataFrame:
     return corpus_files.where(~is_hidden_path("path"))
 
 
-def _visible_rows(corpus_files: DataFrame, text_lines: DataFrame) -> DataFrame:
-    # The file list is small next to the lines; Spark broadcasts it when its
-    # measured size is under the broadcast threshold and shuffles otherwise
-    # (with AQE splitting the partition of a very large file).
-    files = visible_files(corpus_files).select("file_id", "path", "collection")
-    return text_lines.join(files, on="file_id", how="inner")
+# Parts that the lines of one file are dealt into when they are joined by shuffle.
+PARTS_PER_FILE = 16
+
+
+def _visible_rows(corpus_files: DataFrame, text_lines: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Lines of visible files with ``keep`` columns of the file list and ``_part``.
+
+    A merged log can hold a tenth of all lines. Joined on file_id alone, they would
+    meet in one task, so a file's lines are dealt into parts by line_id and the short
+    file list is repeated once for each part.
+    """
+    parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS_PER_FILE - 1))).alias("_part")
+    files = visible_files(corpus_files).select("file_id", *keep, parts)
+    lines = text_lines.withColumn("_part", F.pmod("line_id", F.lit(PARTS_PER_FILE)).cast("int"))
+    return lines.join(files, on=["file_id", "_part"], how="inner")
 
 
-def visible_lines(corpus_files: DataFrame, text_lines: DataFrame) -> DataFrame:
+def visible_lines(
+    corpus_files: DataFrame, text_lines: DataFrame, keep: Sequence[str] = ("path", "collection")
+) -> DataFrame:
     """One row per distinct non-null line of a visible listed file.
 
-    Columns: line_id, file_id, path, collection, line_no, line (BOM removed).
+    Columns: line_id, file_id, ``keep`` columns of the file list, line_no, line (BOM
+    removed).
     """
-    files = visible_files(corpus_files).select("file_id", "path", "collection")
-    # Keep lines of visible files first: only 8-byte file ids are broadcast
-    # (or, for a very large listing, shuffled), never the text.
-    rows = text_lines.where(F.col("line").isNotNull()).join(files.select("file_id"), on="file_id", how="left_semi")
-    # Copies share line_id and are equal rows, so grouping by the whole row
-    # keeps one per line_id. With the text as a grouping key this is a hash
-    # aggregate (partial per task, final after one exchange) instead of the
-    # sort-based plan a first(line) aggregate would need.
-    deduped = rows.select("line_id", "file_id", "line_no", "line").distinct()
-    return deduped.join(files, on="file_id", how="inner").select(
-        "line_id", "file_id", "path", "collection", "line_no", strip_bom("line").alias("line")
-    )
+    rows = _visible_rows(corpus_files, text_lines.where(F.col("line").isNotNull()), keep)
+    # Copies share line_id and are equal rows, so grouping by the whole row keeps one
+    # of each, as a hash aggregate. The join's partitioning serves it too, so the text
+    # is shuffled once.
+    deduped = rows.select("file_id", "_part", "line_id", "line_no", "line", *keep).distinct()
+    return deduped.select("line_id", "file_id", *keep, "line_no", strip_bom("line").alias("line"))
 
 
 def unreadable_lines(corpus_files: DataFrame, text_lines: DataFrame) -> DataFrame:
     """Lines of visible files that did not decode (null line), one per line_id."""
-    rows = _visible_rows(corpus_files, text_lines.where(F.col("line").isNull()))
+    rows = _visible_rows(corpus_files, text_lines.where(F.col("line").isNull()), ["path"])
     return rows.dropDuplicates(["line_id"]).select("line_id", "file_id", "path", "line_no", "byte_offset")
 
 
@@ -84,10 +92,9 @@ def input_files(corpus_files: DataFrame, text_lines: DataFrame) -> DataFrame:
 def load_corpus(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """``(corpus_files, text_lines)`` stored as parquet under ``base_dir``."""
     files = read_table(spark, base_dir, "corpus_files")
-    lines = spread(read_table(spark, base_dir, "text_lines"), key="line_id")
-    return files, lines
+    return files, read_table(spark, base_dir, "text_lines")
 
 
-def read_corpus_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+def read_corpus_lines(spark: SparkSession, base_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """:func:`visible_lines` over the tables stored under ``base_dir``."""
-    return visible_lines(*load_corpus(spark, base_dir))
+    return visible_lines(*load_corpus(spark, base_dir), keep)

@@ -19,6 +19,7 @@ writer per table is assumed.
 from __future__ import annotations
 
 import re
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,15 +30,15 @@ _NAME = re.compile(r"^v(\d{8})-b(.+)-([0-9a-f]{8})$")
 
 
 class SnapshotTable:
-    def __init__(self, spark: SparkSession, root: str, keep_own: int | None = None):
-        """``keep_own``: when set, snapshots this object committed in this run
-        are pruned down to the newest ``keep_own`` after each commit, so a
-        long-running stream does not pile up copies. Snapshots written by
-        anyone else, or in an earlier run, are never removed."""
+    def __init__(self, spark: SparkSession, root: str, retain_hours: float | None = None):
+        """``retain_hours``: when set, a snapshot that this object committed is removed
+        that long after a newer one replaced it, so a long-running stream does not pile
+        up copies. It must exceed the longest read. Snapshots written by anyone else, or
+        in an earlier run, are never removed."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self.keep_own = keep_own
-        self._own: list[str] = []
+        self.retain_hours = retain_hours
+        self._own: list[tuple[str, float]] = []  # folder, time of its commit
 
     def _names(self) -> list[tuple[int, str, str]]:
         """(version, batch, folder) of every snapshot folder, committed or not,
@@ -87,10 +88,11 @@ class SnapshotTable:
         version = names[0][0] + 1 if names else 1
         target = f"{self.root}/v{version:08d}-b{batch}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(target)
-        self._own.append(target)
-        if self.keep_own:
-            while len(self._own) > self.keep_own:
-                fs.delete_own(self.spark, self._own.pop(0))
+        self._own.append((target, time.time()))
+        if self.retain_hours is not None:
+            # The second-oldest commit is when the oldest was replaced.
+            while len(self._own) > 1 and self._own[1][1] < time.time() - 3600 * self.retain_hours:
+                fs.delete_own(self.spark, self._own.pop(0)[0])
         return True
 
 

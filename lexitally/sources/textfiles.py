@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.functions import text_lines_array
+from lexitally.functions import strip_bom, text_lines_array
 from lexitally.sources.pairs import split_record
 
 
@@ -32,7 +32,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
     files = files.select(F.input_file_name().alias("path"), F.col("value"))
-    return files.select("path", F.posexplode(text_lines_array("value")).alias("line_no", "line")).withColumn(
+    return files.select("path", F.posexplode(text_lines_array(strip_bom("value"))).alias("line_no", "line")).withColumn(
         "line_no", F.col("line_no").cast("bigint")
     )
 

@@ -5,22 +5,19 @@ received_at, line. An event can be delivered more than once (same event_id,
 later received_at); only its earliest delivery counts, and it is assigned to
 the UTC hour of its emitted_at however late it arrives.
 
-Deduplication is a Structured Streaming aggregation keyed by event_id that
-keeps the earliest delivery (``min_by`` on received_at) in the state store,
-so it holds across micro-batches and restarts. Each batch's timestamp is
-recorded as the first and last time the event was seen; an event whose first
-and last sighting are the same batch is new in that batch, and a later
-redelivery only re-emits it with an older first sighting, which the sinks
-skip. Every query writes into exactly-once snapshot tables
-(:mod:`lexitally.streaming.sinks`); progress and dedup state live in the
-query's checkpoint folder, so a stopped query resumes where it left off.
+Deduplication is a Structured Streaming aggregation by event_id that keeps an
+event's deliveries in the state store, so it holds across micro-batches and
+restarts. When an earlier delivery turns up after a later one, the later one is
+taken back (:func:`delivery_changes`). Every query writes into exactly-once tables
+(:mod:`lexitally.streaming.sinks`); progress and state live in the query's
+checkpoint folder, so a stopped query resumes where it left off.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,7 +26,7 @@ from lexitally.operators.counting import histogram
 from lexitally.operators.ranking import top_k_per_group
 from lexitally.plans.totals import merge_totals
 from lexitally.sources.snapshots import BatchLogTable, SnapshotTable
-from lexitally.streaming.sinks import KEEP, add_into, append_into, derive_into
+from lexitally.streaming.sinks import RETAIN_HOURS, add_into, append_into, derive_into, run_batches
 
 FEED_SCHEMA = (
     "event_id bigint, agent string, seq bigint, emitted_at timestamp, received_at timestamp, line string"
@@ -48,31 +45,37 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(path)
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Per event, its earliest delivery plus ``is_new`` (first seen in the
-    current micro-batch) and ``n_deliveries`` so far. Run in update mode."""
-    # Only what the outputs use is kept in state (seq is not needed).
-    kept = F.struct("agent", "emitted_at", "received_at", "line")
+def delivery_changes(feed: DataFrame, keys: Sequence[str | Column] = ("event_id",)) -> DataFrame:
+    """What each micro-batch changes about the earliest deliveries of events.
+
+    Rows hold a delivery and ``sign``: 1 for one that counts from now on, -1 for one
+    that counted until now and has been found not to be the earliest. So sums of
+    ``sign`` are right in whatever order the copies of an event arrive. Run in update
+    mode.
+    """
+    # An event has few deliveries; each is kept with the time of its micro-batch.
+    delivery = F.struct("received_at", "_seen", "agent", "emitted_at", "line")
     per_event = (
         feed.withColumn("_seen", F.current_timestamp())
-        .groupBy("event_id")
-        .agg(
-            F.min_by(kept, "received_at").alias("kept"),
-            F.count(F.lit(1)).alias("n_deliveries"),
-            F.min("_seen").alias("_first_seen"),
-            F.max("_seen").alias("_last_seen"),
-        )
+        .groupBy(*keys)
+        .agg(F.collect_list(delivery).alias("all"), F.max("_seen").alias("now"))
     )
-    return per_event.select(
-        "event_id",
-        "kept.*",
-        "n_deliveries",
-        (F.col("_first_seen") == F.col("_last_seen")).alias("is_new"),
+    names = [c for c in per_event.columns if c not in ("all", "now")]
+    earlier = F.filter("all", lambda d: d["_seen"] < F.col("now"))
+    states = per_event.select(*names, F.array_min("all").alias("new"), F.array_min(earlier).alias("old"))
+    added, removed = (F.struct(F.lit(n).alias("sign"), F.col(c).alias("d")) for n, c in ((1, "new"), (-1, "old")))
+    changes = (
+        F.when(F.col("old").isNull(), F.array(added))
+        .when(F.col("old") != F.col("new"), F.array(removed, added))
+        .otherwise(F.array().cast("array<struct<sign int, d struct<received_at timestamp, _seen timestamp, agent string, emitted_at timestamp, line string>>>"))
     )
+    rows = states.select(*names, F.explode(changes).alias("c"))
+    return rows.select(*names, "c.sign", *[f"c.d.{c}" for c in ("agent", "emitted_at", "received_at", "line") if c not in names])
 
 
 def _hour(ts: str = "emitted_at"):
-    return F.date_trunc("hour", F.col(ts)).alias("window_start")
+    """Start of the UTC hour, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / 3600) * 3600).alias("window_start")
 
 
 def feed_words(rows: DataFrame, keep: list) -> DataFrame:
@@ -81,14 +84,6 @@ def feed_words(rows: DataFrame, keep: list) -> DataFrame:
     return tokens.select(*[c for c in tokens.columns if c != "_t"], fold_lower("_t").alias("word"))
 
 
-def _run(
-    stream: DataFrame, mode: str, handler: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool
-) -> StreamingQuery:
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
 # --------------------------------------------------------------------------- counts
 def word_count_stream(
     feed: DataFrame, counts_root: str, checkpoint: str, available_now: bool = True
@@ -96,13 +91,13 @@ def word_count_stream(
     """Word counts over every delivered row (redeliveries included), merged
     into the counts table after every batch."""
     spark = feed.sparkSession
-    table = SnapshotTable(spark, counts_root, keep_own=KEEP)
+    table = SnapshotTable(spark, counts_root, retain_hours=RETAIN_HOURS)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, name: str) -> None:
         delta = feed_words(batch, []).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-        add_into(table, delta, ["word"], sums=["cnt"], batch=str(batch_id))
+        add_into(table, delta, ["word"], sums=["cnt"], batch=name)
 
-    return _run(feed, "append", handle, checkpoint, available_now)
+    return run_batches(feed, "append", handle, checkpoint, available_now)
 
 
 def dedup_word_count_stream(
@@ -115,19 +110,18 @@ def dedup_word_count_stream(
     """Word counts with each event counted once; optionally keeps the
     word-frequency histogram of the counts current as well."""
     spark = feed.sparkSession
-    counts = SnapshotTable(spark, counts_root, keep_own=KEEP)
-    hist = SnapshotTable(spark, histogram_root, keep_own=KEEP) if histogram_root else None
+    counts = SnapshotTable(spark, counts_root, retain_hours=RETAIN_HOURS)
+    hist = SnapshotTable(spark, histogram_root, retain_hours=RETAIN_HOURS) if histogram_root else None
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where("is_new")
-        delta = feed_words(new, []).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-        add_into(counts, delta, ["word"], sums=["cnt"], batch=str(batch_id))
+    def handle(batch: DataFrame, name: str) -> None:
+        delta = feed_words(batch, ["sign"]).groupBy("word").agg(F.sum("sign").alias("cnt"))
+        add_into(counts, delta, ["word"], sums=["cnt"], batch=name)
         if hist is not None:
             current = counts.read()
             if current is not None:
-                derive_into(hist, histogram(current, "cnt"), str(batch_id))
+                derive_into(hist, histogram(current, "cnt"), name)
 
-    return _run(first_deliveries(feed), "update", handle, checkpoint, available_now)
+    return run_batches(delivery_changes(feed), "update", handle, checkpoint, available_now)
 
 
 def hourly_word_count_stream(
@@ -143,18 +137,15 @@ def hourly_word_count_stream(
     update their (earlier) hour. Optionally keeps the top-k words per hour and
     an HLL sketch of each hour's vocabulary current too."""
     spark = feed.sparkSession
-    counts = SnapshotTable(spark, counts_root, keep_own=KEEP)
-    top = SnapshotTable(spark, top_root, keep_own=KEEP) if top_root else None
-    vocab = SnapshotTable(spark, vocabulary_root, keep_own=KEEP) if vocabulary_root else None
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds several outputs; keep it so the stateful plan
-        # behind it runs once.
-        new = batch.where("is_new").persist()
-        words = feed_words(new, [_hour()])
-        delta = words.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("cnt"))
-        add_into(counts, delta, ["window_start", "word"], sums=["cnt"], batch=str(batch_id))
-        if top is not None and not top.is_applied(str(batch_id)):
+    counts = SnapshotTable(spark, counts_root, retain_hours=RETAIN_HOURS)
+    top = SnapshotTable(spark, top_root, retain_hours=RETAIN_HOURS) if top_root else None
+    vocab = SnapshotTable(spark, vocabulary_root, retain_hours=RETAIN_HOURS) if vocabulary_root else None
+
+    def handle(batch: DataFrame, name: str) -> None:
+        words = feed_words(batch, [_hour(), "sign"])
+        delta = words.groupBy("window_start", "word").agg(F.sum("sign").alias("cnt"))
+        add_into(counts, delta, ["window_start", "word"], sums=["cnt"], batch=name)
+        if top is not None and not top.is_applied(name):
             # Only hours that received lines can change their ranking.
             touched = delta.select("window_start").distinct()
             current = counts.read().join(touched, on="window_start", how="left_semi")
@@ -164,16 +155,17 @@ def hourly_word_count_stream(
             earlier = top.read()
             if earlier is not None:
                 ranked = earlier.join(touched, on="window_start", how="left_anti").unionByName(ranked)
-            derive_into(top, ranked, str(batch_id))
+            derive_into(top, ranked, name)
         if vocab is not None:
             # DataSketches skips empty strings, so every word gets a one-letter
             # prefix and the empty word is counted like the others.
             tagged = F.concat(F.lit("w"), F.col("word"))
-            sketches = words.groupBy("window_start").agg(F.hll_sketch_agg(tagged, HLL_LG_K).alias("sketch"))
-            _merge_sketches(vocab, sketches, str(batch_id))
-        new.unpersist()
+            # A sketch can't forget: the words of a corrected delivery stay in it.
+            added = words.where("sign > 0")
+            sketches = added.groupBy("window_start").agg(F.hll_sketch_agg(tagged, HLL_LG_K).alias("sketch"))
+            _merge_sketches(vocab, sketches, name)
 
-    return _run(first_deliveries(feed), "update", handle, checkpoint, available_now)
+    return run_batches(delivery_changes(feed), "update", handle, checkpoint, available_now)
 
 
 def _merge_sketches(table: SnapshotTable, delta: DataFrame, batch: str) -> None:
@@ -194,23 +186,31 @@ def late_event_stream(
     feed: DataFrame, late_root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Append every event whose earliest delivery came more than
-    ``LATE_AFTER`` after emission to the late-events table, batch by batch."""
+    ``LATE_AFTER`` after emission to the log of late events, batch by batch. An
+    earlier delivery found later takes its event back; :func:`late_events` reads the log."""
     spark = feed.sparkSession
     log = BatchLogTable(spark, late_root)
     limit = F.expr(f"INTERVAL {LATE_AFTER}")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        late = batch.where(F.col("is_new") & (F.col("received_at") > F.col("emitted_at") + limit))
+    def handle(batch: DataFrame, name: str) -> None:
+        late = batch.where(F.col("received_at") > F.col("emitted_at") + limit)
         rows = late.select(
             "event_id",
             "agent",
             "emitted_at",
             "received_at",
             (F.unix_micros("received_at") - F.unix_micros("emitted_at")).alias("delay_us"),
+            "sign",
         )
-        append_into(log, rows, str(batch_id))
+        append_into(log, rows, name)
 
-    return _run(first_deliveries(feed), "update", handle, checkpoint, available_now)
+    return run_batches(delivery_changes(feed), "update", handle, checkpoint, available_now)
+
+
+def late_events(log: DataFrame) -> DataFrame:
+    """event_id, agent, emitted_at, received_at, delay_us of the events that are late."""
+    columns = [c for c in log.columns if c != "sign"]
+    return log.groupBy(*columns).agg(F.sum("sign").alias("sign")).where("sign > 0").select(*columns)
 
 
 def agent_delivery_stream(
@@ -218,13 +218,13 @@ def agent_delivery_stream(
 ) -> StreamingQuery:
     """Rows delivered per agent and emission hour (every delivery counts)."""
     spark = feed.sparkSession
-    table = SnapshotTable(spark, deliveries_root, keep_own=KEEP)
+    table = SnapshotTable(spark, deliveries_root, retain_hours=RETAIN_HOURS)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, name: str) -> None:
         delta = batch.groupBy("agent", _hour()).agg(F.count(F.lit(1)).alias("n_deliveries"))
-        add_into(table, delta, ["agent", "window_start"], sums=["n_deliveries"], batch=str(batch_id))
+        add_into(table, delta, ["agent", "window_start"], sums=["n_deliveries"], batch=name)
 
-    return _run(feed, "append", handle, checkpoint, available_now)
+    return run_batches(feed, "append", handle, checkpoint, available_now)
 
 
 def agent_event_stream(
@@ -238,27 +238,16 @@ def agent_event_stream(
     after that delivery's emission. State is kept per (event, agent, hour).
     """
     spark = feed.sparkSession
-    table = SnapshotTable(spark, events_root, keep_own=KEEP)
+    table = SnapshotTable(spark, events_root, retain_hours=RETAIN_HOURS)
     limit = F.expr(f"INTERVAL {LATE_AFTER}")
-    per_group = (
-        feed.withColumn("_seen", F.current_timestamp())
-        .groupBy("event_id", "agent", _hour())
-        .agg(
-            F.min_by(F.struct("emitted_at", "received_at"), "received_at").alias("first"),
-            F.min("_seen").alias("_first_seen"),
-            F.max("_seen").alias("_last_seen"),
+    def handle(batch: DataFrame, name: str) -> None:
+        late = F.col("received_at") > F.col("emitted_at") + limit
+        delta = batch.groupBy("agent", "window_start").agg(
+            F.sum("sign").alias("n_events"), F.sum(F.when(late, F.col("sign")).otherwise(0)).alias("n_late")
         )
-    )
+        add_into(table, delta, ["agent", "window_start"], sums=["n_events", "n_late"], batch=name)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("_first_seen") == F.col("_last_seen"))
-        late = F.col("first.received_at") > F.col("first.emitted_at") + limit
-        delta = new.groupBy("agent", "window_start").agg(
-            F.count(F.lit(1)).alias("n_events"), F.count(F.when(late, 1)).alias("n_late")
-        )
-        add_into(table, delta, ["agent", "window_start"], sums=["n_events", "n_late"], batch=str(batch_id))
-
-    return _run(per_group, "update", handle, checkpoint, available_now)
+    return run_batches(delivery_changes(feed, ["event_id", "agent", _hour()]), "update", handle, checkpoint, available_now)
 
 
 def agent_hourly_lines(deliveries: DataFrame, events: DataFrame) -> DataFrame:
@@ -285,21 +274,21 @@ def word_totals_stream(
     word totals as one atomic commit per batch; updated_at is the latest
     received_at among the batch's lines containing the word."""
     spark = feed.sparkSession
-    table = SnapshotTable(spark, totals_root, keep_own=KEEP)
+    table = SnapshotTable(spark, totals_root, retain_hours=RETAIN_HOURS)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.is_applied(str(batch_id)):
+    def handle(batch: DataFrame, name: str) -> None:
+        if table.is_applied(name):
             return
-        new = batch.where("is_new")
-        delta = feed_words(new, ["received_at"]).groupBy("word").agg(
-            F.count(F.lit(1)).alias("cnt"), F.max("received_at").alias("updated_at")
-        )
+        words = feed_words(batch, ["received_at", "sign"])
+        delta = words.groupBy("word").agg(F.sum("sign").alias("cnt"), F.max("received_at").alias("updated_at"))
+        delta = delta.where("cnt != 0")
         stored = table.read()
         if stored is None:
             stored = spark.createDataFrame([], "word string, cnt bigint, updated_at timestamp")
-        table.commit(merge_totals(stored, delta, F.lit(None).cast("timestamp")), str(batch_id))
+        merged = merge_totals(stored, delta, F.lit(None).cast("timestamp"))
+        table.commit(merged.where("cnt != 0"), name)
 
-    return _run(first_deliveries(feed), "update", handle, checkpoint, available_now)
+    return run_batches(delivery_changes(feed), "update", handle, checkpoint, available_now)
 
 
 # --------------------------------------------------------------------------- watermark

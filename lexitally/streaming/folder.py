@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lexitally.functions import fold_lower, strip_bom, token_array
 from lexitally.sources.corpus import visible_files
 from lexitally.sources.snapshots import SnapshotTable
-from lexitally.streaming.sinks import KEEP, add_into
+from lexitally.streaming.sinks import RETAIN_HOURS, add_into, run_batches
 
 LINES_SCHEMA = "line_id bigint, file_id bigint, line_no bigint, byte_offset bigint, line string"
 
@@ -43,14 +43,11 @@ def folder_word_count_stream(
 ) -> StreamingQuery:
     """Merge each batch's word counts into the counts table."""
     spark = lines.sparkSession
-    table = SnapshotTable(spark, counts_root, keep_own=KEEP)
+    table = SnapshotTable(spark, counts_root, retain_hours=RETAIN_HOURS)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, name: str) -> None:
         tokens = batch.select(F.explode(token_array(strip_bom("line"))).alias("t"))
         delta = tokens.groupBy(fold_lower("t").alias("word")).agg(F.count(F.lit(1)).alias("cnt"))
-        add_into(table, delta, ["word"], sums=["cnt"], batch=str(batch_id))
+        add_into(table, delta, ["word"], sums=["cnt"], batch=name)
 
-    deduped = new_visible_lines(lines, corpus_files)
-    writer = deduped.writeStream.outputMode("append").foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return run_batches(new_visible_lines(lines, corpus_files), "append", handle, checkpoint, available_now)

@@ -1,23 +1,49 @@
 """Exactly-once table sinks for Structured Streaming ``foreachBatch``.
 
 A micro-batch's result is merged into a :class:`SnapshotTable` under the
-micro-batch id. Spark replays a batch with the same id after a failure, and
+name of query and micro-batch. Spark replays a batch with the same id after a failure, and
 the table skips batch ids it has already committed, so every batch lands
 exactly once even when the query dies between writing and checkpointing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lexitally.sources.snapshots import BatchLogTable, SnapshotTable
 
-# Snapshots a running stream keeps of each table it writes: the current one
-# and the one before it (which the latest, possibly replayed, batch read).
-KEEP = 2
+# How long a running stream keeps the replaced snapshots of its tables. No read of a
+# table may take longer.
+RETAIN_HOURS = 24.0
+
+
+def run_batches(
+    stream: DataFrame, mode: str, handler: Callable[[DataFrame, str], None], checkpoint: str, available_now: bool
+) -> StreamingQuery:
+    """Start a query that hands every micro-batch and its name to ``handler``.
+
+    The name holds the query's own id, so that two queries writing into one table
+    don't take each other's batches for repeats. The batch is always computed to the
+    end, even when the handler has nothing left to do with it: only then does Spark
+    store the state that a restart needs.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        batch.persist()
+        batch.count()
+        try:
+            handler(batch, f"{query}-{batch_id}")
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
 def add_into(
@@ -25,19 +51,16 @@ def add_into(
     delta: DataFrame,
     keys: Sequence[str],
     sums: Sequence[str] = (),
-    latest: Sequence[str] = (),
     batch: str = "",
 ) -> bool:
-    """Merge ``delta`` into ``table``: per key, ``sums`` columns add up and
-    ``latest`` columns keep the greatest value."""
+    """Merge ``delta`` into ``table``: per key, ``sums`` columns add up. A key whose
+    sums have all come back to 0 goes."""
     if table.is_applied(batch):
         return False
     current = table.read()
     both = delta if current is None else current.unionByName(delta.select(*current.columns))
-    merged = both.groupBy(*keys).agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in sums], *[F.max(c).alias(c) for c in latest]
-    )
-    return table.commit(merged, batch)
+    merged = both.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
+    return table.commit(merged.where(F.greatest(*[F.abs(c) for c in [*sums, sums[0]]]) > 0), batch)
 
 
 def derive_into(table: SnapshotTable, derived: DataFrame, batch: str) -> bool:
@@ -50,7 +73,3 @@ def derive_into(table: SnapshotTable, derived: DataFrame, batch: str) -> bool:
 def append_into(log: BatchLogTable, rows: DataFrame, batch: str) -> bool:
     """Append the batch's rows as their own committed part of ``log``."""
     return log.append(rows, batch)
-
-
-def snapshot(spark: SparkSession, root: str) -> SnapshotTable:
-    return SnapshotTable(spark, root)

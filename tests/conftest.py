@@ -1,13 +1,11 @@
-"""Shared fixtures: one local Spark session, the test tables, DuckDB views."""
+"""Shared fixtures: one local Spark session and scratch folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 import time
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -16,14 +14,6 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(sf: str) -> str:
-    return os.path.join(data_root(), sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -46,38 +36,3 @@ def spark():
 @pytest.fixture()
 def workdir():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def duck_for(base_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in sorted(os.listdir(base_dir)):
-        if name.endswith(".parquet"):
-            table = name[: -len(".parquet")]
-            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(base_dir, name)}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
-
-
-def sql_rows(con, sql: str) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def assert_same_rows(df, con, sql: str) -> None:
-    got = rows_of(df)
-    want = sql_rows(con, sql)
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    if got != want:
-        diff = [(a, b) for a, b in zip(got, want) if a != b][:5]
-        raise AssertionError(f"rows differ, first differences: {diff}")

@@ -6,7 +6,7 @@ import os
 import subprocess
 import sys
 
-from conftest import sf_dir
+from table_checks import sf_dir
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_for, sf_dir
+from table_checks import assert_same_rows, duck_for, sf_dir
 from lexitally.plans import corpus, documents, expected_sql as R, stored
 
 CASES = [

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 
-from conftest import sf_dir
+from table_checks import sf_dir
 from lexitally.plans import corpus, jobs
 from lexitally.sources.textfiles import read_key_values, read_lines, read_numbered_lines, write_key_values
 
@@ -82,11 +82,13 @@ def test_histogram_job_removes_its_intermediate_folder(spark, workdir):
     base = sf_dir("sf0.001")
     out, inter = os.path.join(workdir, "hist"), os.path.join(workdir, "stage1")
     result = {tuple(r) for r in jobs.word_count_histogram_job(spark, base, out, inter).collect()}
-    assert os.listdir(inter) == []
+    assert not os.path.exists(inter)
     assert result == {tuple(r) for r in corpus.word_histogram(spark, base).collect()}
-    # Rerunning replaces the earlier output.
+    # Rerunning replaces the earlier output, and a folder that was there before stays.
+    os.makedirs(inter)
     again = {tuple(r) for r in jobs.word_count_histogram_job(spark, base, out, inter).collect()}
     assert again == result
+    assert os.listdir(inter) == []
 
 
 def test_histogram_equals_histogram_of_stored_counts(spark, workdir):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from table_checks import sf_dir
 from lexitally.operators.counting import sort_by_key
 from lexitally.operators.running import running_count_by_key, running_sum_by_key
 from lexitally.plans import corpus, documents, wordfreq
@@ -58,12 +58,11 @@ def test_named_running_operators(spark):
     assert [r[0] for r in sort_by_key(df, "word").collect()] == ["", "a", "b", "b"]
 
 
-def test_spread_only_moves_coarse_inputs(spark):
+def test_spread_moves_rows_only_when_asked(spark):
     from lexitally.session import spread
 
-    coarse = spark.range(1000).coalesce(1)
-    spread_out = spread(coarse, key="id", min_partitions=6)
-    assert spread_out.rdd.getNumPartitions() == 6
-    assert spread_out.count() == 1000
-    fine = spark.range(0, 1000, 1, 12)
-    assert spread(fine, key="id", min_partitions=6) is fine
+    rows = spark.range(1000).coalesce(1)
+    assert spread(rows, key="id") is rows
+    dealt = spread(rows, key="id", partitions=6)
+    assert dealt.rdd.getNumPartitions() == 6
+    assert dealt.count() == 1000

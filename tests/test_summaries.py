@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from conftest import duck_for, sf_dir
+from table_checks import duck_for, sf_dir
 from lexitally.plans import corpus, expected_sql as R
 
 
