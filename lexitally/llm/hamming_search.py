@@ -64,7 +64,7 @@ def nearest_codes(queries: DataFrame, rows: DataFrame, k: int = 10, segments: in
         .groupBy("code")
         .agg(F.collect_list("id").alias("ids"))
         .select("code", "ids", F.explode(segment_keys("code", segments)).alias("s"))
-        .select("s.*", "code", "ids")
+        .select(F.col("s.segment").alias("at"), F.col("s.key").alias("part"), "code", "ids")
         .checkpoint()
     )
     # The keys at the current radius; the next one flips a bit above the last flipped.
@@ -72,15 +72,18 @@ def nearest_codes(queries: DataFrame, rows: DataFrame, k: int = 10, segments: in
         queries.dropna()
         .distinct()
         .select(F.col("id").alias("query_id"), F.col("code").alias("query"), F.explode(segment_keys("code", segments)).alias("s"))
-        .select("query_id", "query", "s.*", F.lit(-1).alias("flipped"))
+        .select("query_id", "query", "s.*", F.lit(-1).alias("flipped"), F.lit(BITS).alias("bound"))
         .checkpoint()
     )
     nearest = Window.partitionBy("query_id").orderBy("distance", "neighbour_id")
     found = finished = None
     for radius in range(width + 1):
+        # What is farther than a query's k-th neighbour so far does not leave the join.
+        distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code")))
+        same = (F.col("segment") == F.col("at")) & (F.col("key") == F.col("part"))
         hits = (
-            keys.join(index, ["segment", "key"])
-            .select("query_id", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance"), "ids")
+            keys.join(index, same & (distance <= F.col("bound")))
+            .select("query_id", distance.alias("distance"), "ids")
             .distinct()
             .select("query_id", "distance", F.explode("ids").alias("neighbour_id"))
         )
@@ -92,8 +95,12 @@ def nearest_codes(queries: DataFrame, rows: DataFrame, k: int = 10, segments: in
         ready = best.join(done, "query_id", "left_semi")
         finished = ready if finished is None else finished.unionByName(ready)
         found = best.join(done, "query_id", "left_anti").drop("rank")
+        farthest = best.where(F.col("rank") == k).select("query_id", F.col("distance").alias("kth"))
         keys = (
             keys.join(done, "query_id", "left_anti")
+            .join(farthest, "query_id", "left")
+            .withColumn("bound", F.coalesce("kth", "bound"))
+            .drop("kth")
             .where(F.col("flipped") < width - 1)
             .withColumn("flipped", F.explode(F.sequence(F.col("flipped") + 1, F.lit(width - 1))))
             .withColumn("key", F.col("key").bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("flipped"))))
