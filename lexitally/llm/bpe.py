@@ -34,8 +34,10 @@ from pyspark.sql import functions as F
 from lexitally.llm.batches import runs_of_texts
 from lexitally.session import read_table
 
-# Chunks a task remembers; the memory for them stays near 200 MB.
-REMEMBERED = 500_000
+# Chunks a task remembers; the memory for them stays near 90 MB.
+REMEMBERED = 400_000
+# Characters of text that are encoded at a time.
+RUN = 3_000_000
 # Characters that str.split() takes for white space and the tokenizer doesn't.
 NOT_BLANK = regex.compile("[\x1c-\x1f]")
 BLANKS = regex.compile(r"[\t-\r\x85\p{Z}]+")
@@ -71,8 +73,8 @@ class WordMerges:
         self.ranks = np.argsort(pairs)
         self.pairs = pairs[self.ranks]
         letters = byte_letters()
-        self.inner = np.array([vocab[c] for c in letters])
-        self.last = np.array([vocab[c + self.end] for c in letters])
+        self.inner = np.array([vocab[c] for c in letters], dtype=np.int32)
+        self.last = np.array([vocab[c + self.end] for c in letters], dtype=np.int32)
 
     def chunks(self, text: str) -> list[str]:
         """The text cut at white space and around the names of special tokens."""
@@ -95,16 +97,16 @@ class WordMerges:
         symbol[ends - 1] = self.last[data[ends - 1]]
         n = len(symbol)
         # Neighbours within the word; n and -1 mean none.
-        after = np.arange(1, n + 1)
+        after = np.arange(1, n + 1, dtype=np.int32)
         after[ends - 1] = n
-        before = np.arange(-1, n - 1)
+        before = np.arange(-1, n - 1, dtype=np.int32)
         before[np.append(0, ends[:-1])] = -1
 
         places: dict[int, list[np.ndarray]] = {}  # rank -> left places of its pair
         queue: list[int] = []
 
         def enter(left: np.ndarray, right: np.ndarray) -> None:
-            key = symbol[left] * self.size + symbol[right]
+            key = symbol[left].astype(np.int64) * self.size + symbol[right]
             at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
             known = self.pairs[at] == key
             ranks, left = self.ranks[at[known]], left[known]
@@ -117,7 +119,7 @@ class WordMerges:
                     heapq.heappush(queue, rank)
                 places[rank].append(left[a:b])
 
-        inside = np.flatnonzero(after < n)
+        inside = np.flatnonzero(after < n).astype(np.int32)
         enter(inside, after[inside])
         while queue:
             rank = heapq.heappop(queue)
@@ -159,54 +161,70 @@ class TextEncoder:
     def __init__(self, merges: WordMerges):
         self.merges = merges
         self.ids: dict[str, str] = {}
-        self.tokens: dict[str, str] = {}
 
-    def __call__(self, texts: Iterable[str | None]) -> Iterator[tuple[str, str]]:
-        """(ids joined by blanks, decoded text) of each text.
-
-        The library's decoder for this kind of file joins the tokens by one blank.
-        Every character but white space belongs to a word, so no chunk is without tokens.
-        """
-        token = self.merges.token_of.__getitem__
-        for run in runs_of_texts(texts):
+    def __call__(self, texts: Iterable[str | None]) -> Iterator[str]:
+        """The ids of each text, joined by blanks."""
+        for run in runs_of_texts(texts, RUN):
             parts = [self.merges.chunks(text) for text in run]
             if len(self.ids) > REMEMBERED:
                 self.ids.clear()
-                self.tokens.clear()
             new = list(set().union(*parts).difference(self.ids))
             for chunk, ids in zip(new, self.merges.encode_chunks(new)):
                 self.ids[chunk] = " ".join(map(str, ids))
-                self.tokens[chunk] = " ".join(map(token, ids))
+            # Every character but white space belongs to a word, so no chunk is without tokens.
             for chunks in parts:
-                yield " ".join(map(self.ids.__getitem__, chunks)), " ".join(map(self.tokens.__getitem__, chunks))
+                yield " ".join(map(self.ids.__getitem__, chunks))
+
+
+class TokenDecoder:
+    """Texts from ids. The library's decoder for this kind of file joins the tokens by one blank."""
+
+    def __init__(self, merges: WordMerges):
+        self.token_of = {str(i): token for i, token in merges.token_of.items()}
+
+    def __call__(self, ids: str) -> str:
+        return " ".join(map(self.token_of.__getitem__, ids.split()))
 
 
 def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id_col, ids array<int>, decoded string) of every whole text."""
+    """(id_col, ids array<int>) of every whole text."""
     merges = WordMerges(model_path)
 
-    @F.pandas_udf("ids array<int>, decoded string")
-    def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("array<int>")
+    def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = TextEncoder(merges)
         for texts in batches:
-            rows = [(np.array(ids.split(), dtype=np.int32), text) for ids, text in encoder(texts)]
-            yield pd.DataFrame(rows, columns=["ids", "decoded"])
+            yield pd.Series([np.array(ids.split(), dtype=np.int32) for ids in encoder(texts)], dtype=object)
 
-    return docs.select(id_col, tokens(text_col).alias("tokens")).select(id_col, "tokens.*")
+    return docs.select(id_col, ids_of(text_col).alias("ids"))
+
+
+def decode(encoded: DataFrame, model_path: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
+    """(id_col, text) of every row of ids, such as :func:`encode` returns. Null ids give the empty text."""
+    merges = WordMerges(model_path)
+
+    @F.pandas_udf("string")
+    def text_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        decoder = TokenDecoder(merges)
+        for ids in batches:
+            yield ids.map(decoder)
+
+    joined = F.coalesce(F.array_join(ids_col, " "), F.lit(""))
+    return encoded.select(id_col, text_of(joined).alias("text"))
 
 
 def encoding_digests(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id_col, n_tokens, ids_sha256, decoded_sha256): what :func:`encode` returns, as
-    digests made inside the tasks, so that no ids travel."""
+    """(id_col, n_tokens, ids_sha256, decoded_sha256): what :func:`encode` and
+    :func:`decode` return, as digests made inside the tasks, so that no ids travel."""
     merges = WordMerges(model_path)
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = TextEncoder(merges)
+        encoder, decoder = TextEncoder(merges), TokenDecoder(merges)
         for texts in batches:
             rows = [
-                (ids.count(" ") + bool(ids), sha256(ids.encode()).hexdigest(), sha256(text.encode()).hexdigest())
-                for ids, text in encoder(texts)
+                (ids.count(" ") + bool(ids), sha256(ids.encode()).hexdigest(), sha256(decoder(ids).encode()).hexdigest())
+                for ids in encoder(texts)
             ]
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 

@@ -53,8 +53,10 @@ def test_encoding_and_decoding_equal_the_library(docs):
     for r in docs.collect():
         ids = library.encode(r.text or "", add_special_tokens=False).ids
         want[r.doc_id] = ids, library.decode(ids, skip_special_tokens=False)
-    got = {r.doc_id: (r.ids, r.decoded) for r in bpe.encode(docs, bpe.default_model()).collect()}
-    assert got == want
+    encoded = bpe.encode(docs, bpe.default_model())
+    assert {r.doc_id: r.ids for r in encoded.collect()} == {key: ids for key, (ids, _) in want.items()}
+    decoded = bpe.decode(encoded, bpe.default_model())
+    assert {r.doc_id: r.text for r in decoded.collect()} == {key: text for key, (_, text) in want.items()}
     digests = {r.doc_id: r for r in bpe.encoding_digests(docs, bpe.default_model()).collect()}
     for key, (ids, text) in want.items():
         assert digests[key].n_tokens == len(ids)
