@@ -24,6 +24,7 @@ import os
 import unicodedata
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -68,9 +69,10 @@ class WordMerges:
         self.word = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         vocab = model["vocab"]
         self.size = len(self.token_of) + 1
+        self.names = np.array([str(i) for i in range(self.size)], dtype=object)
         self.merges = [(vocab[a], vocab[b], vocab[a + b]) for a, b in model["merges"]]
         pairs = np.array([a * self.size + b for a, b, _ in self.merges])
-        self.ranks = np.argsort(pairs)
+        self.ranks = np.argsort(pairs).astype(np.int32)
         self.pairs = pairs[self.ranks]
         letters = byte_letters()
         self.inner = np.array([vocab[c] for c in letters], dtype=np.int32)
@@ -87,8 +89,8 @@ class WordMerges:
         """The words of a chunk after normalization. Capital sigma has one lower case here."""
         return self.word.findall(unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower())
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """Token ids of each word (none may be empty)."""
+    def encode_words(self, words: list[str]) -> list[str]:
+        """Token ids of each word (none may be empty), joined by blanks."""
         raw = [w.encode() for w in words]
         sizes = np.array([len(w) for w in raw])
         ends = np.cumsum(sizes)
@@ -107,9 +109,10 @@ class WordMerges:
 
         def enter(left: np.ndarray, right: np.ndarray) -> None:
             key = symbol[left].astype(np.int64) * self.size + symbol[right]
-            at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+            at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1).astype(np.int32)
             known = self.pairs[at] == key
             ranks, left = self.ranks[at[known]], left[known]
+            del key, at, known
             order = np.argsort(ranks, kind="stable")
             ranks, left = ranks[order], left[order]
             first = np.flatnonzero(np.diff(ranks, prepend=-1)).tolist()
@@ -141,18 +144,16 @@ class WordMerges:
             enter(p[right < n], right[right < n])
         kept = symbol >= 0
         sizes = np.add.reduceat(kept, ends - sizes, dtype=np.int64)
-        ids, ends = symbol[kept].tolist(), np.cumsum(sizes).tolist()
-        return [ids[a:b] for a, b in zip([0, *ends], ends)]
+        ids, ends = self.names[symbol[kept]].tolist(), np.cumsum(sizes).tolist()
+        return [" ".join(ids[a:b]) for a, b in zip([0, *ends], ends)]
 
-    def encode_chunks(self, chunks: list[str]) -> list[list[int]]:
-        """Token ids of each chunk."""
+    def encode_chunks(self, chunks: list[str]) -> Iterator[str]:
+        """Token ids of each chunk, joined by blanks."""
         parts = [[] if c in self.special else self.words(c) for c in chunks]
         words = list(set().union(*parts))
         ids = dict(zip(words, self.encode_words(words))) if words else {}
-        return [
-            [self.special[c]] if c in self.special else [i for w in part for i in ids[w]]
-            for c, part in zip(chunks, parts)
-        ]
+        for chunk, part in zip(chunks, parts):
+            yield str(self.special[chunk]) if chunk in self.special else " ".join([ids[w] for w in part])
 
 
 class TextEncoder:
@@ -169,8 +170,7 @@ class TextEncoder:
             if len(self.ids) > REMEMBERED:
                 self.ids.clear()
             new = list(set().union(*parts).difference(self.ids))
-            for chunk, ids in zip(new, self.merges.encode_chunks(new)):
-                self.ids[chunk] = " ".join(map(str, ids))
+            self.ids.update(zip(new, self.merges.encode_chunks(new)))
             # Every character but white space belongs to a word, so no chunk is without tokens.
             for chunks in parts:
                 yield " ".join(map(self.ids.__getitem__, chunks))
@@ -194,7 +194,10 @@ def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: s
     def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = TextEncoder(merges)
         for texts in batches:
-            yield pd.Series([np.array(ids.split(), dtype=np.int32) for ids in encoder(texts)], dtype=object)
+            encoded = encoder(texts)
+            # Returned a few texts at a time, so that a task needn't hold the ids of a whole batch.
+            while some := list(islice(encoded, 256)):
+                yield pd.Series([np.array(ids.split(), dtype=np.int32) for ids in some], dtype=object)
 
     return docs.select(id_col, ids_of(text_col).alias("ids"))
 

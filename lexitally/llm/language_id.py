@@ -41,7 +41,7 @@ SYMBOL = np.array(
 )
 N = int(SYMBOL.max()) + 1
 # Symbols scored at a time: bounds a task's memory for texts of any length.
-BLOCK = 1_000_000
+BLOCK = 250_000
 
 
 def symbols_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
