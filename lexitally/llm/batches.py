@@ -4,6 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
+
+
+def texts_in(column: pa.Array) -> Iterator[str | None]:
+    """The texts of an Arrow column, each made when it is asked for: a batch can hold
+    ten thousand texts, and a second copy of all of them would double a task's memory."""
+    return (text.as_py() for text in column)
+
 
 def runs_of_texts(texts: Iterable[str | None], max_chars: int = 4_000_000) -> Iterator[list[str]]:
     """Consecutive texts (null as empty), cut so that a run holds about ``max_chars``.

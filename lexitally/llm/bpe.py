@@ -28,11 +28,12 @@ from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.llm.batches import runs_of_texts
+from lexitally.llm.batches import runs_of_texts, texts_in
 from lexitally.session import read_table
 
 # Chunks a task remembers; the memory for them stays near 90 MB.
@@ -166,10 +167,13 @@ class TextEncoder:
     def __call__(self, texts: Iterable[str | None]) -> Iterator[str]:
         """The ids of each text, joined by blanks."""
         for run in runs_of_texts(texts, RUN):
-            parts = [self.merges.chunks(text) for text in run]
+            # Equal chunks share one string, which halves a run's memory.
+            same: dict[str, str] = {}
+            parts = [list(map(same.setdefault, chunks, chunks)) for chunks in map(self.merges.chunks, run)]
             if len(self.ids) > REMEMBERED:
                 self.ids.clear()
-            new = list(set().union(*parts).difference(self.ids))
+            new = [chunk for chunk in same if chunk not in self.ids]
+            del same
             self.ids.update(zip(new, self.merges.encode_chunks(new)))
             # Every character but white space belongs to a word, so no chunk is without tokens.
             for chunks in parts:
@@ -190,14 +194,15 @@ def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: s
     """(id_col, ids array<int>) of every whole text."""
     merges = WordMerges(model_path)
 
-    @F.pandas_udf("array<int>")
-    def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = TextEncoder(merges)
         for texts in batches:
-            encoded = encoder(texts)
+            encoded = encoder(texts_in(texts))
             # Returned a few texts at a time, so that a task needn't hold the ids of a whole batch.
-            while some := list(islice(encoded, 256)):
-                yield pd.Series([np.array(ids.split(), dtype=np.int32) for ids in some], dtype=object)
+            while some := [np.array(ids.split(), dtype=np.int32) for ids in islice(encoded, 256)]:
+                starts = np.cumsum([0, *map(len, some)], dtype=np.int32)
+                yield pa.ListArray.from_arrays(starts, np.concatenate(some))
 
     return docs.select(id_col, ids_of(text_col).alias("ids"))
 
@@ -221,15 +226,19 @@ def encoding_digests(docs: DataFrame, model_path: str, id_col: str = "doc_id", t
     :func:`decode` return, as digests made inside the tasks, so that no ids travel."""
     merges = WordMerges(model_path)
 
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, decoder = TextEncoder(merges), TokenDecoder(merges)
         for texts in batches:
             rows = [
                 (ids.count(" ") + bool(ids), sha256(ids.encode()).hexdigest(), sha256(decoder(ids).encode()).hexdigest())
-                for ids in encoder(texts)
+                for ids in encoder(texts_in(texts))
             ]
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+            columns = list(zip(*rows)) or [[], [], []]
+            types = [pa.int64(), pa.string(), pa.string()]
+            yield pa.StructArray.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, types)], ["n_tokens", "ids_sha256", "decoded_sha256"]
+            )
 
     return docs.select(id_col, digests(text_col).alias("digests")).select(id_col, "digests.*")
 
