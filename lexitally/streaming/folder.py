@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lexitally.functions import fold_lower, strip_bom, token_array
+from lexitally.functions import strip_bom
+from lexitally.operators.counting import sum_by_key
+from lexitally.plans.wordfreq import word_counts
 from lexitally.sources.corpus import visible_files
-from lexitally.sources.snapshots import SnapshotTable
-from lexitally.streaming.sinks import RETAIN_HOURS, add_into, run_batches
+from lexitally.sources.snapshots import BatchLogTable
+from lexitally.streaming.sinks import append_into, run_batches
 
 LINES_SCHEMA = "line_id bigint, file_id bigint, line_no bigint, byte_offset bigint, line string"
+COUNTS_SCHEMA = "file_id bigint, word string, cnt bigint"
 
 
 def read_line_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -31,23 +34,22 @@ def read_line_files(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def new_visible_lines(lines: DataFrame, corpus_files: DataFrame) -> DataFrame:
-    """The stream of lines not seen before, of visible listed files."""
-    listed = visible_files(corpus_files).select("file_id")
-    rows = lines.where(F.col("line").isNotNull()).join(listed, on="file_id", how="left_semi")
-    return rows.dropDuplicates(["line_id"])
-
-
 def folder_word_count_stream(
-    lines: DataFrame, corpus_files: DataFrame, counts_root: str, checkpoint: str, available_now: bool = True
+    lines: DataFrame, counts_root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Merge each batch's word counts into the counts table."""
-    spark = lines.sparkSession
-    table = SnapshotTable(spark, counts_root, retain_hours=RETAIN_HOURS)
+    """Append each batch's word counts by file to the log under ``counts_root``."""
+    log = BatchLogTable(lines.sparkSession, counts_root)
 
     def handle(batch: DataFrame, name: str) -> None:
-        tokens = batch.select(F.explode(token_array(strip_bom("line"))).alias("t"))
-        delta = tokens.groupBy(fold_lower("t").alias("word")).agg(F.count(F.lit(1)).alias("cnt"))
-        add_into(table, delta, ["word"], sums=["cnt"], batch=name)
+        text = batch.select("file_id", strip_bom("line").alias("line"))
+        append_into(log, word_counts(text, ["file_id"]), name)
 
-    return run_batches(new_visible_lines(lines, corpus_files), "append", handle, checkpoint, available_now)
+    new_lines = lines.where(F.col("line").isNotNull()).dropDuplicates(["line_id"])
+    return run_batches(new_lines, "append", handle, checkpoint, available_now)
+
+
+def folder_word_counts(corpus_files: DataFrame, counts_root: str) -> DataFrame:
+    """word, cnt over all lines taken up so far of the files that are listed and visible now."""
+    counts = BatchLogTable(corpus_files.sparkSession, counts_root).read(COUNTS_SCHEMA)
+    listed = visible_files(corpus_files).select("file_id")
+    return sum_by_key(counts.join(listed, on="file_id", how="left_semi"), ["word"], "cnt", "cnt")

@@ -8,7 +8,7 @@ import datetime as dt
 
 from lexitally.sources.snapshots import BatchLogTable, SnapshotTable
 from lexitally.streaming import feed as S
-from lexitally.streaming.folder import LINES_SCHEMA, folder_word_count_stream, read_line_files
+from lexitally.streaming.folder import LINES_SCHEMA, folder_word_count_stream, folder_word_counts, read_line_files
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
 
@@ -131,11 +131,17 @@ def test_folder_stream_reads_each_file_once_and_skips_hidden(spark, workdir):
     land("b0", [(1, 1, 0, 0, "﻿Hello world"), (2, 1, 1, 12, None)])
     land("h0", [(9, 1, 5, 50, "hidden copy")], hidden=True)
     counts, ck = f"{workdir}/counts", f"{workdir}/ck"
-    folder_word_count_stream(read_line_files(spark, landing), files, counts, ck).awaitTermination()
-    # The same line arrives again, plus a line of an unlisted-visible file.
-    land("b1", [(1, 1, 0, 0, "﻿Hello world"), (3, 1, 2, 30, "hello"), (4, 2, 0, 0, "not visible")])
-    folder_word_count_stream(read_line_files(spark, landing), files, counts, ck).awaitTermination()
-    assert _table(spark, counts) == [("hello", 2), ("world", 1)]
+    folder_word_count_stream(read_line_files(spark, landing), counts, ck).awaitTermination()
+    # The same line arrives again, plus a line of a hidden file and one of a file not listed yet.
+    land("b1", [(1, 1, 0, 0, "﻿Hello world"), (3, 1, 2, 30, "hello"), (4, 2, 0, 0, "not visible"), (5, 3, 0, 0, "World")])
+    folder_word_count_stream(read_line_files(spark, landing), counts, ck).awaitTermination()
+
+    def found(listed):
+        return sorted(tuple(r) for r in folder_word_counts(listed, counts).collect())
+
+    assert found(files) == [("hello", 2), ("world", 1)]
+    later = files.where("file_id = 1").selectExpr("3L AS file_id", "'/corpus/a/z.txt' AS path")
+    assert found(files.select("file_id", "path").unionByName(later)) == [("hello", 2), ("world", 2)]
 
 
 def test_results_do_not_depend_on_batch_sizes(spark, workdir):
