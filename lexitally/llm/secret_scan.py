@@ -1,8 +1,8 @@
 """Credentials inside whole texts: fixed patterns, and strings that don't compress.
 
 Three patterns find assigned passwords and tokens, cloud access keys and long
-hexadecimal strings. Beyond them, any long string near a sensitive word ("auth",
-"private", "credential", ...) is a candidate. It is compressed together with the
+hexadecimal strings. Beyond them, any long string near a sensitive word ("secret",
+"key", "auth", ...) is a candidate. It is compressed together with the
 text around it, with a dictionary of common identifiers at hand; the bytes it adds
 are its novelty. Names, paths and repeated values add few bytes, since the
 surroundings or the dictionary predict them, while a random key adds about as many
@@ -35,7 +35,10 @@ ACCESS = re.compile("AKIA[A-Z0-9]{16,}")
 HEX = re.compile("[0-9a-f]{24,}")
 
 #: Words that make a long string nearby worth measuring.
-SENSITIVE = ("auth", "bearer", "credential", "private", "signature", "session", "cookie", "login", "pwd", "cert")
+SENSITIVE = (
+    *("secret", "token", "pass", "key", "crypt", "auth", "bearer", "credential"),
+    *("private", "signature", "session", "cookie", "login", "pwd", "cert"),
+)
 NEAR_SENSITIVE = re.compile("|".join(SENSITIVE), re.ASCII | re.IGNORECASE)
 LONG_STRING = re.compile("[A-Za-z0-9+/_=-]{16,}")
 
