@@ -15,7 +15,9 @@ spans. Only the id and text columns are read.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from hashlib import sha256
+from string import ascii_letters, digits
 from typing import NamedTuple
 
 import pandas as pd
@@ -40,7 +42,11 @@ SENSITIVE = (
     *("private", "signature", "session", "cookie", "login", "pwd", "cert"),
 )
 NEAR_SENSITIVE = re.compile("|".join(SENSITIVE), re.ASCII | re.IGNORECASE)
-LONG_STRING = re.compile("[A-Za-z0-9+/_=-]{16,}")
+#: Runs that may be keys: "=" only pads their end, as it also stands between name and value.
+LONG_STRING = re.compile("(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{14,}={0,2}")
+SHORTEST = 16
+NAME_CHARACTERS = ascii_letters + digits + "_-"
+NAME_REST = re.compile("[A-Za-z0-9_-]*")
 
 #: What strings in code and configuration are usually made of.
 IDENTIFIERS = """
@@ -63,8 +69,9 @@ class Span(NamedTuple):
 class NoveltyScan:
     """Strings near sensitive words that their surroundings do not predict.
 
-    ``reach`` is how far, in characters, a candidate may stand behind its sensitive
-    word, and ``around`` how much text on each side predicts it. A candidate is
+    ``reach`` is how far, in characters, a candidate may stand before or behind a name
+    that holds a sensitive word, or another novel string, so that lists of keys are
+    found whole. ``around`` is how much text on each side predicts it. A candidate is
     novel when it adds at least ``threshold`` compressed bytes per character.
     """
 
@@ -80,16 +87,48 @@ class NoveltyScan:
         added = len(self.zstd.compress(rest + text[start:end].encode())) - len(self.zstd.compress(rest))
         return added / (end - start)
 
+    def is_novel(self, text: str, start: int, end: int) -> bool:
+        # Keys mix digits with letters; words and paths rarely do.
+        value = text[start:end]
+        mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
+        return mixed and end - start >= SHORTEST and self.novelty(text, start, end) >= self.threshold
+
+    def novel_parts(self, text: str, start: int, end: int) -> list[tuple[int, int]]:
+        """Novel parts of a string before, between and behind the sensitive words in it."""
+        edges = [start, *(edge for word in NEAR_SENSITIVE.finditer(text, start, end) for edge in word.span()), end]
+        return [part for part in zip(edges[::2], edges[1::2]) if self.is_novel(text, *part)]
+
     def __call__(self, text: str) -> list[Span]:
-        found = set()
-        for word in NEAR_SENSITIVE.finditer(text):
-            string = LONG_STRING.search(text, word.end())
-            if string and string.start() <= word.end() + self.reach:
-                value = string[0]
-                # Keys mix digits with letters; words and paths rarely do.
-                if any(c.isdigit() for c in value) and any(c.isalpha() for c in value):
-                    found.add(string.span())
-        return [Span("novel", *at) for at in sorted(found) if self.novelty(text, *at) >= self.threshold]
+        names = sensitive_names(text)
+        starts, ends = [start for start, _ in names], [end for _, end in names]
+        strings = [s.span() for s in LONG_STRING.finditer(text)] if names else []
+        found: dict[int, list[tuple[int, int]]] = {}
+        for k, (start, end) in enumerate(strings):
+            near = bisect_right(starts, end + self.reach) - bisect_left(ends, start - self.reach)
+            own = bisect_left(starts, end) - bisect_right(ends, start)
+            # A name is not its own surroundings, but a key may be joined to it.
+            if near > own and self.is_novel(text, start, end):
+                found[k] = [(start, end)]
+            elif own:
+                found[k] = self.novel_parts(text, start, end)
+        # Strings next to a novel one are measured too, first those behind it, then those before.
+        for step, order in ((1, range(1, len(strings))), (-1, range(len(strings) - 2, -1, -1))):
+            for k in order:
+                (_, left), (right, _) = sorted([strings[k - step], strings[k]])
+                if found.get(k - step) and not found.get(k) and right - left <= self.reach and self.is_novel(text, *strings[k]):
+                    found[k] = [strings[k]]
+        return [Span("novel", *at) for k in sorted(found) for at in found[k]]
+
+
+def sensitive_names(text: str) -> list[tuple[int, int]]:
+    """Start and end of every whole name that holds a sensitive word."""
+    names, end = [], 0
+    for word in NEAR_SENSITIVE.finditer(text):
+        if word.start() >= end:
+            start = end + len(text[end : word.start()].rstrip(NAME_CHARACTERS))
+            end = NAME_REST.match(text, word.end()).end()
+            names.append((start, end))
+    return names
 
 
 def pattern_spans(text: str) -> list[Span]:
