@@ -2,11 +2,11 @@
 
 Three patterns find assigned passwords and tokens, cloud access keys and long
 hexadecimal strings. Beyond them, any long string near a sensitive word ("secret",
-"key", "auth", ...) is a candidate. It is compressed together with the
-text around it, with a dictionary of common identifiers at hand; the bytes it adds
-are its novelty. Names, paths and repeated values add few bytes, since the
-surroundings or the dictionary predict them, while a random key adds about as many
-as it has. Candidates with much novelty are reported as ``novel``.
+"key", "auth", ...) is a candidate. It is compressed together with the text around
+it, with a dictionary of common identifiers at hand; the bytes it adds are its
+novelty. Names and paths add few bytes, since the surroundings or the dictionary
+predict them, while a random key adds about as many as it has. Candidates with much novelty are reported as ``novel``, and so is every
+copy of them in the same text.
 
 Spans count code points from 0, the end exclusive. A null text is empty and has no
 spans. Only the id and text columns are read.
@@ -81,11 +81,20 @@ class NoveltyScan:
         self.reach, self.around, self.threshold = reach, around, threshold
 
     def novelty(self, text: str, start: int, end: int) -> float:
-        """Compressed bytes that ``text[start:end]`` adds to its surroundings, per character."""
-        before, after = text[max(0, start - self.around) : start], text[end : end + self.around]
-        rest = (after + before).encode()
-        added = len(self.zstd.compress(rest + text[start:end].encode())) - len(self.zstd.compress(rest))
-        return added / (end - start)
+        """Compressed bytes that ``text[start:end]`` adds to its surroundings, per character.
+
+        Copies of the string are no surroundings: a key written twice is still a key.
+        """
+        value, size = text[start:end], end - start
+        first, last = max(0, start - self.around), end + self.around
+        # Nor are parts of a copy that the edges would cut.
+        cut = text.rfind(value, max(0, first - size + 1), min(start, first + size - 1))
+        first = cut + size if cut >= 0 else first
+        cut = text.find(value, max(end, last - size + 1), last + size - 1)
+        last = cut if cut >= 0 else last
+        rest = (text[end:last].replace(value, "") + text[first:start].replace(value, "")).encode()
+        added = len(self.zstd.compress(rest + value.encode())) - len(self.zstd.compress(rest))
+        return added / size
 
     def is_novel(self, text: str, start: int, end: int) -> bool:
         # Keys mix digits with letters; words and paths rarely do.
@@ -117,7 +126,25 @@ class NoveltyScan:
                 (_, left), (right, _) = sorted([strings[k - step], strings[k]])
                 if found.get(k - step) and not found.get(k) and right - left <= self.reach and self.is_novel(text, *strings[k]):
                     found[k] = [strings[k]]
-        return [Span("novel", *at) for k in sorted(found) for at in found[k]]
+        spans = {at for parts in found.values() for at in parts}
+        rest = [string for k, string in enumerate(strings) if not found.get(k)]
+        return [Span("novel", *at) for at in sorted(spans | copies(text, {text[slice(*at)] for at in spans}, rest))]
+
+
+def copies(text: str, values: set[str], strings: list[tuple[int, int]]) -> set[tuple[int, int]]:
+    """Where ``strings`` of the text repeat one of ``values``, whole or as a part."""
+    sizes: dict[str, set[int]] = {}
+    for value in values:
+        sizes.setdefault(value[:SHORTEST], set()).add(len(value))
+    spans = set()
+    for start, end in strings if values else []:
+        while start <= end - SHORTEST:
+            fitting = sizes.get(text[start : start + SHORTEST], ())
+            size = max((n for n in fitting if text[start : start + n] in values), default=0)
+            if size:
+                spans.add((start, start + size))
+            start += size or 1
+    return spans
 
 
 def sensitive_names(text: str) -> list[tuple[int, int]]:
