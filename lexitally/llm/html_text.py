@@ -11,8 +11,8 @@ The weights come from pages that mark their article themselves (``<article>`` or
 outside. Tasks count, Spark adds up, and the driver gets one row per tag name.
 
 Elements that are never article text, such as scripts, menus, forms, adverts and
-reader comments, are left out wherever they stand, by their name, class or id. If
-one is not closed, only its tag is.
+reader comments, are left out wherever they stand, by their name, class or id, unless
+the article is inside. If one is not closed, only its tag is.
 
 White space and the edges of blocks become one space, and character references
 are decoded. A null page, and one without words, has an empty text. Only the
@@ -24,8 +24,10 @@ from __future__ import annotations
 import html
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -46,14 +48,21 @@ INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split()
 )
 NEVER_CLOSED = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that hold no article text, by name and by a word of their class, id or role.
-OTHER_NAMES = frozenset("head nav header footer aside form button select dialog iframe object svg canvas menu".split())
+#: Elements that hold no article text, by name and by a whole word of their class, id or role.
+LINK_NAMES = frozenset("head nav footer button select iframe object svg canvas menu".split())
+OTHER_NAMES = LINK_NAMES | frozenset("header aside form dialog".split())
+KIND = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 OTHER_KINDS = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*\b(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus
-    |footer|header|menu|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|signup
-    |social|sponsor\w*|subscribe|toolbar|widget)\b""",
+    r"""advert\w*|breadcrumbs?|comments?|disqus\w*|footer|header|nav|navbar|navigation|newsletter|popup|sidebar|signup
+    |subscribe|toolbar|(?:site|page|main|top|bottom|primary|secondary)-(?:footer|header|menu|nav|navigation|sidebar)
+    |(?:comments?|cookies?|consent|newsletter|related|share|sharing|social)-(?:area|banner|bar|body|box|buttons?|form|icons
+    |links|list|notice|popup|posts|section|signup|widget)""",
     re.IGNORECASE | re.VERBOSE,
 )
+#: These are also what a section of an article may be about, and its id then says so.
+TOPIC_KINDS = re.compile(
+    "ads?|banner|consent|cookies?|menu|notice|promo\\w*|related|share|sharing|social|sponsor\\w*|widget", re.IGNORECASE
+)
 ARTICLE = frozenset(["article", "main"])
 WORD = "word"
 
@@ -84,16 +93,40 @@ def element_ends(tokens: list[tuple[str, str, str]]) -> dict[int, int]:
     return ends
 
 
+def is_other_kind(attributes: str, in_article: bool) -> bool:
+    """Whether a class, id or role says that an element holds no article text."""
+    for name, *values in KIND.findall(attributes):
+        topics = not (in_article and name.lower() == "id")
+        for word in "".join(values).split():
+            if OTHER_KINDS.fullmatch(word) or (topics and TOPIC_KINDS.fullmatch(word)):
+                return True
+    return False
+
+
 def kept_tokens(page: str) -> list[tuple[str, str]]:
-    """(text, tag) without the elements that never hold article text."""
+    """(text, tag) without the elements that never hold article text.
+
+    An element around an article stays, whatever it is called, and so does one with most
+    of the words of a page that marks no article, unless it is made for links or controls.
+    """
     tokens = page_tokens(page)
     ends = element_ends(tokens)
-    kept, k = [], 0
+    # Comments may be articles too, by their element, but not by their class.
+    articles = [k for k, (_, tag, more) in enumerate(tokens) if tag in ARTICLE and k in ends and not is_other_kind(more, True)]
+    words = list(accumulate(len(text.split()) for text, _, _ in tokens))
+    kept, k, article_end = [], 0, -1
     while k < len(tokens):
         text, tag, more = tokens[k]
         kept.append((text, tag))
-        if k in ends and tag not in ARTICLE and tag != "body" and (tag in OTHER_NAMES or OTHER_KINDS.search(more)):
-            k = ends[k]
+        if tag in ARTICLE:
+            article_end = max(article_end, ends.get(k, -1))
+        elif k in ends and tag != "body" and (tag in OTHER_NAMES or is_other_kind(more, k < article_end)):
+            if articles:
+                around = bisect_left(articles, k) < bisect_left(articles, ends[k])
+            else:
+                around = tag not in LINK_NAMES and 2 * (words[ends[k]] - words[k]) > words[-1]
+            if not around:
+                k = ends[k]
         k += 1
     return kept
 

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from lexitally.llm import hamming_search, html_text, url_filter
 
 # A made-up page; %s is its article.
@@ -23,6 +25,24 @@ def test_main_text(spark):
     assert got == {k: (t, len(t)) for k, t in want.items()}
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="layout has-sidebar"><article>%s</article></div>',
+        '<div class="sidebar"><main>%s</main></div>',
+        "<form action=/x><nav>Home</nav><article>%s</article><select><option>de</select></form>",
+        '<article><section id="cookies">%s</section><div class="share">Post it</div></article>',
+        '<form id="page"><div class="menu">Home</div><div>%s</div></form>',
+        '<div class="no-header">%s</div><div class="site-footer">Imprint</div>',
+        '<article>%s</article><div id="comments">' + "I disagree with this. " * 20 + "</div>",
+        '<article>%s</article><div id="comments"><article class="comment-body">I disagree</article></div>',
+    ],
+)
+def test_articles_inside_other_elements(page):
+    text = "Bake them for ten minutes and let them cool."
+    assert html_text.main_text(page % text, {"word": 1.0, "a": -1.0, "div": -0.1}) == text
+
+
 def test_url_rules(spark):
     urls = {
         None: ("", "", None, "allow"),
