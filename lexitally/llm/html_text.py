@@ -65,6 +65,8 @@ TOPIC_KINDS = re.compile(
 )
 ARTICLE = frozenset(["article", "main"])
 WORD = "word"
+#: Weight of a tag never seen, and how many sightings it takes to outweigh it.
+UNKNOWN_TAG, SMOOTHING = -0.3, 100
 
 
 def page_tokens(page: str) -> list[tuple[str, str, str]]:
@@ -156,33 +158,37 @@ def learn_weights(pages: DataFrame, html_col: str = "html") -> dict[str, float]:
             yield pd.DataFrame(rows, columns=["name", "inside", "n"])
 
     counted = pages.select(F.col(html_col).alias("html")).mapInPandas(count, "name string, inside boolean, n long")
-    # Names seen less often say little, and broken pages have any number of them.
     sums = counted.groupBy("name").agg(
         F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"), F.sum("n").alias("n")
     )
-    rows = sums.where("n >= 20").collect()
-    return weights_from({r["name"]: (r["inside"], r["n"] - r["inside"]) for r in rows})
+    return weights_from({r["name"]: (r["inside"], r["n"] - r["inside"]) for r in sums.collect()})
 
 
 def weights_from(counts: Mapping[str, tuple[int, int]]) -> dict[str, float]:
-    """Log ratio of each feature's share inside and outside; words stay above 0, tags at or below."""
+    """Log ratio of each feature's share inside and outside; words stay above 0, tags at or below.
+
+    The fewer times a tag was seen, the closer its weight is to that of an unknown tag.
+    """
     inside, outside = (sum(c[k] for c in counts.values()) + 1 for k in (0, 1))
-    ratio = {name: math.log((a + 0.5) / inside) - math.log((b + 0.5) / outside) for name, (a, b) in counts.items()}
-    return {name: max(r, 0.1) if name == WORD else min(r, 0.0) for name, r in ratio.items()} | (
-        {} if WORD in ratio else {WORD: 0.1}
-    )
+    weights = {WORD: 1.0}
+    for name, (a, b) in counts.items():
+        ratio = math.log((a + 0.5) / inside) - math.log((b + 0.5) / outside)
+        if name == WORD:
+            weights[name] = max(ratio, 0.1)
+        else:
+            weights[name] = (min(ratio, 0.0) * (a + b) + UNKNOWN_TAG * SMOOTHING) / (a + b + SMOOTHING)
+    return weights
 
 
 def main_text(page: str | None, weights: Mapping[str, float]) -> str:
     """Text of the stretch of words and tags with the largest score."""
     tokens = kept_tokens(page or "")
-    unknown = min(weights.values())
     best, total, start, stretch = 0.0, 0.0, 0, (0, 0)
     for k, (text, tag) in enumerate(tokens):
         total += weights[WORD] * len(text.split())
         if total > best:
             best, stretch = total, (start, k + 1)
-        total += weights.get(tag, unknown) if tag and tag.lstrip("/") not in ARTICLE else 0.0
+        total += weights.get(tag, UNKNOWN_TAG) if tag and tag.lstrip("/") not in ARTICLE else 0.0
         if total <= 0:
             total, start = 0.0, k + 1
     parts = []

@@ -43,6 +43,22 @@ def test_articles_inside_other_elements(page):
     assert html_text.main_text(page % text, {"word": 1.0, "a": -1.0, "div": -0.1}) == text
 
 
+def test_scan_cuts_links_in_small_tables(spark):
+    links = "<ul>" + "<li><a href=/>One</a></li>" * 4 + "</ul>"
+    text = "The bread is done when it sounds hollow."
+    rows = [(1, f"{links}<article><h1>Bread</h1><p>{text}</p></article>{links}"), (2, f"{links}<h1>Bread</h1><p>{text}</p>{links}")]
+    pages = spark.createDataFrame(rows, "page_id long, html string")
+    got = html_text.extract_text(pages, html_text.learn_weights(pages)).collect()
+    assert [r.text for r in got] == [f"Bread {text}"] * 2
+    assert html_text.main_text(rows[1][1], html_text.weights_from({})) == f"Bread {text}"
+
+
+def test_rare_tag_behind_a_title():
+    links = dict.fromkeys(["li", "a", "/a", "/li"], (0, 17_000))
+    weights = html_text.weights_from({"word": (1_600_000, 80_000), "h1": (3_000, 0), "/h1": (3_000, 0), **links} | {"p": (24_000, 0), "hr": (0, 1)})
+    assert html_text.main_text("<h1>Two words</h1><hr><x-line></x-line><p>and a text</p>", weights) == "Two words and a text"
+
+
 def test_url_rules(spark):
     urls = {
         None: ("", "", None, "allow"),
