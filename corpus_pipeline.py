@@ -11,6 +11,9 @@ before it kept. :func:`run` stores every stage's result as Parquet, so a lost
 executor costs a part of one stage only. All stages but the last return the columns
 they were given, whatever these are besides doc_id, text and lang. Documents with a
 null text have no language and go in the first stage; empty tables stay empty.
+
+Languages are learned from the rows with a text and a lang. If there are none, the
+first stage drops only texts without letters.
 """
 
 from __future__ import annotations

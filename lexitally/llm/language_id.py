@@ -153,7 +153,14 @@ def predictor(trees: ContextTrees):
 
 
 def recognized(docs: DataFrame, trees: ContextTrees, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text has a language."""
+    """The rows of ``docs`` whose text has a language; if none was learned, a letter."""
+
+    @F.pandas_udf("boolean")
+    def has_letter(texts: pd.Series) -> pd.Series:
+        return pd.Series([LETTER.search(text or "") is not None for text in texts], dtype=bool)
+
+    if not trees.languages:
+        return docs.where(has_letter(text_col))
     return docs.where(predictor(trees)(text_col)["lang_pred"] != UNKNOWN)
 
 
