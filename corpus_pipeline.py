@@ -13,7 +13,8 @@ they were given, whatever these are besides doc_id, text and lang. Documents wit
 null text have no language and go in the first stage; empty tables stay empty.
 
 Languages are learned from the rows with a text and a lang. If there are none, the
-first stage drops only texts without letters.
+first stage drops only texts without letters. Rows with a null or repeated doc_id are
+documents of their own: copies among them are dropped like any others.
 """
 
 from __future__ import annotations
@@ -26,10 +27,21 @@ from lexitally.llm.sized import broadcast_if_small
 from lexitally.session import read_table, work_path
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``. Few documents are dropped as a rule, so
-    that the texts needn't move."""
-    return docs.join(broadcast_if_small(dropped.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+def without(docs: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
+    """``docs`` without the rows whose ``key`` is in ``dropped``. Few documents are dropped
+    as a rule, so that the texts needn't move."""
+    return docs.join(broadcast_if_small(dropped.select(key).distinct()), key, "left_anti")
+
+
+def told_apart(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` and a column that differs in every row: doc_id, or if ids are null or
+    repeated, a number in order of doc_id, nulls last."""
+    if docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("doc_id is null or n > 1").isEmpty():
+        return docs, "doc_id"
+    path = work_path(spark, "numbered-documents")
+    in_order = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    in_order.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path), "_row"
 
 
 def keep_recognized_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,12 +49,16 @@ def keep_recognized_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return without(docs, shingle_join.similar_documents(docs).where("component_id != doc_id"))
+    rows, key = told_apart(spark, docs)
+    copies = shingle_join.similar_documents(rows, key).where(F.col("component_id") != F.col(key))
+    return without(rows, copies, key).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    found = decontamination.phrase_matches(docs, read_table(spark, sf_dir, "benchmark"))
-    return without(docs, found.where(decontamination.is_contaminated(F.col("n_hit"), F.col("n_words"))))
+    rows, key = told_apart(spark, docs)
+    found = decontamination.phrase_matches(rows, read_table(spark, sf_dir, "benchmark"), id_col=key)
+    contaminated = found.where(decontamination.is_contaminated(F.col("n_hit"), F.col("n_words")))
+    return without(rows, contaminated, key).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
