@@ -187,7 +187,7 @@ def similar_vectors(
         parts = [vectors.iloc[k : k + 5_000] for k in range(0, len(vectors), 5_000)]
         return pd.concat([places(unit_rows(p, centres.shape[1]), centres, cosine) for p in parts], ignore_index=True)
 
-    placed = distinct.withColumn("p", place("vector")).select("*", "p.*").drop("p").withColumn("length", F.size("vector")).checkpoint()
+    placed = distinct.withColumn("p", place("vector")).select("*", "p.*", F.size("vector").alias("length")).drop("p").checkpoint()
 
     # Cores: everything is linked with everything, so counting is enough.
     cell = ["label", "length", "home"]
@@ -212,8 +212,9 @@ def similar_vectors(
 
     def meets(kind: int, own: str, other: str, left: bool):
         """The pairs of blocks that a vector is part of, each in the order (left, right)."""
+        numbers_of_other = F.sequence(F.lit(0).cast("long"), F.col(other) - 1)
         return F.transform(
-            F.when(F.col(other) > 0, F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).otherwise(F.array().cast("array<bigint>")),
+            F.when(F.col(other) > 0, numbers_of_other).otherwise(F.array().cast("array<bigint>")),
             lambda k: F.struct(
                 F.lit(kind).alias("kind"),
                 (numbers[own] if left else k).alias("i"),
@@ -224,7 +225,12 @@ def similar_vectors(
 
     outer = F.transform(
         meets(0, "outers", "outers", True),
-        lambda m: F.struct(m["kind"].alias("kind"), F.least(m["i"], m["j"]).alias("i"), F.greatest(m["i"], m["j"]).alias("j"), (m["i"] <= m["j"]).alias("left")),
+        lambda m: F.struct(
+            m["kind"].alias("kind"),
+            F.least(m["i"], m["j"]).alias("i"),
+            F.greatest(m["i"], m["j"]).alias("j"),
+            (m["i"] <= m["j"]).alias("left"),
+        ),
     )
     no_meetings = F.filter(outer, lambda m: F.lit(False))
     meetings = F.when(F.col("core"), meets(1, "cores", "rims", True)).otherwise(
@@ -249,8 +255,14 @@ def similar_vectors(
     links = compared.unionByName(core_links).checkpoint()
     joined = connected_components(links.where("other is not null").select(F.col("key").alias("a"), F.col("other").alias("b")))
     counted = links.groupBy("key").agg(F.sum("links").alias("links"))
-    known = distinct.select("key", "n", "first").join(counted, "key", "left").join(joined.withColumnRenamed("id", "key"), "key", "left")
-    known = known.select("key", "first", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("links"), F.coalesce("component", "key").alias("component"))
+    joined = joined.withColumnRenamed("id", "key")
+    known = distinct.select("key", "n", "first").join(counted, "key", "left").join(joined, "key", "left")
+    known = known.select(
+        "key",
+        "first",
+        (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("links"),
+        F.coalesce("component", "key").alias("component"),
+    )
     # A vector without links needs no row here: its id says it all.
     known = known.where("links > 0").checkpoint()
     smallest = known.groupBy("component").agg(F.min("first").alias("smallest"))
