@@ -5,12 +5,12 @@ and pieces into words at blanks and tabs. Phrases lie within a piece. Everything
 for each language apart; a null language is ``und``.
 
 **Counting.** A word's id is a 64-bit hash of its language and letters (among n words, two
-share one with a chance of about n**2 / 2**65). Tasks count phrases in counting quotient
-filters, Spark brings the filters of a shard together, and merging them gives exact totals.
-Filters hold a phrase once, however frequent it is, and spread phrases evenly, so no shard
-is hot. Longer phrases are counted after shorter ones, and only where both of their shorter
-parts are frequent. A bitmap of at most 128 MB tells tasks that; what it wrongly lets pass
-is counted and dropped later.
+share one with a chance of about n**2 / 2**65). Tasks number the frequent words and count
+phrases of them in counting quotient filters, Spark brings the filters of a shard together,
+and merging them gives exact totals. Filters hold a phrase once, however frequent it is,
+and spread phrases evenly, so no shard is hot. Longer phrases are counted after shorter
+ones, and only where both of their shorter parts are frequent. A bitmap of at most 128 MB
+tells tasks that; what it wrongly lets pass is counted and dropped later.
 
 **Score.** A phrase falls into two parts after each of its words but the last. With counts
 a of the phrase, l and r of the parts, the score is floor(2,000,000 * a / (l + r)), at its
@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexitally.llm.batches import runs_of_texts, texts_in
-from lexitally.llm.quotient_filter import added_up, packed, permuted, restored, unpacked
+from lexitally.llm.quotient_filter import PhraseKeys, added_up
 from lexitally.llm.shingles import BYTE, STEP, mixed
 from lexitally.llm.sized import broadcast_if_small
 from lexitally.session import checkpoint_dir, read_table
@@ -48,6 +48,8 @@ INSIDE = 80
 RUN = 2_000_000
 # Counters that a task gathers before it hands its filters on, and counters of a shard.
 FILTER, SHARD = 2_000_000, 2_000_000
+# Frequent words that tasks get a list of (8 bytes each); beyond that, phrases take more room.
+NUMBERED = 8_000_000
 # Bits of the largest bitmap of frequent phrases, as a power of two.
 BITMAP = 30
 
@@ -145,40 +147,77 @@ def is_marked(marks: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     return (bitmap[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
 
 
+@dataclass(frozen=True)
+class Lexicon:
+    """Frequent words by number, so that phrases pack into few bits.
+
+    Without the list of words, their ids are their numbers.
+    """
+
+    ids: np.ndarray | None
+
+    @property
+    def bits(self) -> int:
+        return 64 if self.ids is None else max(len(self.ids) - 1, 1).bit_length()
+
+    def numbers(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of words, and whether they are known."""
+        if self.ids is None:
+            return ids, np.ones(len(ids), dtype=bool)
+        if not len(self.ids):
+            return ids, np.zeros(len(ids), dtype=bool)
+        at = np.minimum(np.searchsorted(self.ids, ids), len(self.ids) - 1)
+        return at.astype(np.uint64), self.ids[at] == ids
+
+    def ids_of(self, numbers: np.ndarray) -> np.ndarray:
+        return numbers if self.ids is None else self.ids[numbers.astype(np.int64)]
+
+
+def lexicon(words: DataFrame, most: int) -> Lexicon:
+    """Numbers for ``words`` (id), if there are at most ``most``."""
+    if words.count() > most:
+        return Lexicon(None)
+    ids = np.fromiter((row["id"] for row in words.select("id").toLocalIterator()), dtype=np.int64)
+    return Lexicon(np.sort(ids.view(np.uint64)))
+
+
 def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    return added_up(np.hstack([runs for runs, _ in parts]), np.concatenate([counts for _, counts in parts]))
+    return added_up(np.hstack([keys for keys, _ in parts]), np.concatenate([counts for _, counts in parts]))
 
 
-def phrase_filters(size: int, bitmap: np.ndarray, shard_bits: int) -> Callable:
+def phrase_filters(size: int, known: Lexicon, bitmap: np.ndarray, shard_bits: int) -> Callable:
     """A function for tasks that counts phrases of ``size`` words in (shard, filter) rows."""
+    whole, shorter = PhraseKeys(size, known.bits), PhraseKeys(size - 1, known.bits)
 
     def phrases(words: Words) -> np.ndarray:
-        """Permuted phrases whose parts without the last and without the first word are frequent."""
-        count = len(words.ids) - size + 1
-        if count <= 0:
-            return np.zeros((size, 0), dtype=np.uint64)
-        shorter = permuted(np.stack([words.ids[k : count + 1 + k] for k in range(size - 1)]))[0]
-        frequent = is_marked(shorter, bitmap)
-        at = np.flatnonzero(frequent[:-1] & frequent[1:] & (words.piece[:count] == words.piece[size - 1 :]))
-        return permuted(np.stack([words.ids[at + k] for k in range(size)]))
-
-    def shards(runs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        number = (runs[0] >> np.uint64(64 - shard_bits)).astype(np.int64) if shard_bits else np.zeros(len(counts), dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(number, prepend=-1))
-        ends = np.append(cuts[1:], len(number)).astype(np.int64)
-        filters = [packed(runs[:, a:b], counts[a:b], shard_bits) for a, b in zip(cuts.tolist(), ends.tolist())]
-        return pa.RecordBatch.from_pydict({"shard": number[cuts], "filter": pa.array(filters, pa.binary())})
+        """Keys of phrases whose parts without the last and without the first word are frequent."""
+        count = max(len(words.ids) - size + 1, 0)
+        numbers, found = known.numbers(words.ids)
+        marks = words.ids if size == 2 else shorter.of(np.stack([numbers[k : count + 1 + k] for k in range(size - 1)]))[0]
+        frequent = is_marked(marks, bitmap)
+        here = words.piece[:count] == words.piece[len(words.piece) - count :]
+        for k in range(size):
+            here &= found[k : count + k]
+        at = np.flatnonzero(here & frequent[:count] & frequent[1 : count + 1])
+        return whole.of(np.stack([numbers[at + k] for k in range(size)]))
+
+    def shards(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        shard = (keys[0] >> np.uint64(64 - shard_bits)).astype(np.int64) if shard_bits else np.zeros(len(counts), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(shard, prepend=-1))
+        spans = zip(cuts.tolist(), [*cuts[1:].tolist(), len(shard)])
+        filters = [whole.pack(keys[:, a:b], counts[a:b], shard_bits) for a, b in spans if b > a]
+        return pa.RecordBatch.from_pydict({"shard": shard[cuts], "filter": pa.array(filters, pa.binary())})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered: list[tuple[np.ndarray, np.ndarray]] = []
         for words, _ in runs_of_words(batches):
-            runs = phrases(words)
-            gathered.append((runs, np.ones(runs.shape[1], dtype=np.int64)))
+            keys = phrases(words)
+            gathered.append((keys, np.ones(keys.shape[1], dtype=np.int64)))
             if sum(len(counts) for _, counts in gathered) > FILTER:
-                runs, counts = merged(gathered)
-                gathered = [(runs, counts)]
+                keys, counts = merged(gathered)
+                gathered = [(keys, counts)]
                 if len(counts) > FILTER // 2:
-                    yield shards(runs, counts)
+                    yield shards(keys, counts)
                     gathered = []
         if gathered:
             yield shards(*merged(gathered))
@@ -186,19 +225,20 @@ def phrase_filters(size: int, bitmap: np.ndarray, shard_bits: int) -> Callable:
     return count
 
 
-def phrase_counts(docs: DataFrame, size: int, bitmap: np.ndarray, total: int) -> DataFrame:
+def phrase_counts(docs: DataFrame, size: int, known: Lexicon, bitmap: np.ndarray, total: int) -> DataFrame:
     """(phrase, mark, n) of the frequent phrases of ``size`` words; ``phrase`` holds word ids."""
-    shard_bits = (total // SHARD).bit_length()
-    filters = docs.select("lang", "text").mapInArrow(phrase_filters(size, bitmap, shard_bits), "shard long, filter binary")
+    keys_of = PhraseKeys(size, known.bits)
+    shard_bits = min((total // SHARD).bit_length(), known.bits)
+    tally = phrase_filters(size, known, bitmap, shard_bits)
+    filters = docs.select("lang", "text").mapInArrow(tally, "shard long, filter binary")
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         shard = int(rows["shard"].iloc[0])
-        parts = [unpacked(data, size, shard, shard_bits) for data in rows["filter"]]
-        runs, counts = merged(parts)
+        keys, counts = merged([keys_of.unpack(data, shard, shard_bits) for data in rows["filter"]])
         frequent = counts >= MIN_COUNT
-        runs, counts = runs[:, frequent], counts[frequent]
-        phrases = pd.Series(list(restored(runs).view(np.int64).T), dtype=object)
-        return pd.DataFrame({"phrase": phrases, "mark": runs[0].view(np.int64), "n": counts})
+        keys, counts = keys[:, frequent], counts[frequent]
+        phrases = pd.Series(list(known.ids_of(keys_of.ids(keys)).view(np.int64).T), dtype=object)
+        return pd.DataFrame({"phrase": phrases, "mark": keys[0].view(np.int64), "n": counts})
 
     return filters.groupBy("shard").applyInPandas(merge, "phrase array<long>, mark long, n long")
 
@@ -235,7 +275,8 @@ def scored_phrases(counts: DataFrame) -> DataFrame:
             lambda n: F.transform(F.sequence(F.lit(1), size - n + 1), lambda at: F.slice("phrase", at, n)),
         )
     )
-    around = phrases.where(size > 2).select(F.explode(inner).alias("phrase"), "a").groupBy("phrase").agg(F.max("a").alias("longer"))
+    around = phrases.where(size > 2).select(F.explode(inner).alias("phrase"), "a")
+    around = around.groupBy("phrase").agg(F.max("a").alias("longer"))
     kept = F.col("longer").isNull() | (100 * exact("longer") < INSIDE * exact("a"))
     return weakest.join(around, "phrase", "left").where(kept).drop("longer")
 
@@ -249,9 +290,9 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     words = words.where("word is not null")
     total = totals.agg(F.sum("total")).first()[0] or 0
     counts = words.select(F.array("id").alias("phrase"), F.col("id").alias("mark"), "n")
-    level = counts
+    known, level = lexicon(words, NUMBERED), counts
     for size in range(2, LONGEST + 1):
-        level = phrase_counts(docs, size, frequent_marks(level.select("mark")), total).checkpoint()
+        level = phrase_counts(docs, size, known, frequent_marks(level.select("mark")), total).checkpoint()
         counts = counts.unionByName(level)
 
     scored = scored_phrases(counts.select("phrase", "n")).checkpoint()

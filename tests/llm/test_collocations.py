@@ -63,18 +63,22 @@ def test_phrases_equal_plain_counts(spark, rows, monkeypatch):
     # Many small shards give the same.
     monkeypatch.setattr(collocations, "SHARD", 100)
     assert sorted(tuple(r) for r in collocations.collocations(docs, listed=7).collect()) == plain_phrases(rows, 7)
+    # So do phrases of words without numbers.
+    monkeypatch.setattr(collocations, "NUMBERED", 3)
+    assert sorted(tuple(r) for r in collocations.collocations(docs, listed=7).collect()) == plain_phrases(rows, 7)
 
 
 def test_filters_handed_on_early(rows, monkeypatch):
     batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(rows), "text": [text for _, text in rows]})
     everything = np.full(1 << 13, 255, dtype=np.uint8)
+    tally = collocations.phrase_filters(2, collocations.Lexicon(None), everything, 3)
 
     def counted():
         found, filters = Counter(), 0
-        for part in collocations.phrase_filters(2, everything, 3)(iter([batch])):
+        for part in tally(iter([batch])):
             for shard, data in zip(part["shard"].to_pylist(), part["filter"].to_pylist()):
-                runs, counts = quotient_filter.unpacked(data, 2, shard, 3)
-                found.update(dict(zip(map(tuple, runs.T.tolist()), counts.tolist())))
+                keys, counts = quotient_filter.PhraseKeys(2, 64).unpack(data, shard, 3)
+                found.update(dict(zip(map(tuple, keys.T.tolist()), counts.tolist())))
                 filters += 1
         return found, filters
 
@@ -97,23 +101,25 @@ def test_empty_table(spark):
     assert collocations.collocations(docs).collect() == []
 
 
-@pytest.mark.parametrize("words", [1, 2, 4])
-@pytest.mark.parametrize("shard_bits", [0, 5, 21])
-def test_filters_keep_all(words, shard_bits):
+@pytest.mark.parametrize("words", [1, 2, 3, 4])
+@pytest.mark.parametrize("id_bits", [3, 17, 22, 33, 64])
+@pytest.mark.parametrize("shard_bits", [0, 3])
+def test_filters_keep_all(words, id_bits, shard_bits):
     rnd = np.random.default_rng(9)
-    ids = rnd.integers(0, 7, size=(words, 3000), dtype=np.uint64)
-    runs, counts = quotient_filter.added_up(quotient_filter.permuted(ids), np.ones(3000, dtype=np.int64))
-    shards = (runs[0] >> np.uint64(63 - shard_bits) >> np.uint64(1)).astype(int)
+    ids = rnd.integers(0, 7, size=(words, 3000), dtype=np.uint64) * np.uint64(((1 << id_bits) - 1) // 7)
+    layout = quotient_filter.PhraseKeys(words, id_bits)
+    keys, counts = quotient_filter.added_up(layout.of(ids), np.ones(3000, dtype=np.int64))
+    shards = (keys[0] >> np.uint64(63 - shard_bits) >> np.uint64(1)).astype(int)
     found = Counter()
     for shard in set(shards.tolist()):
         here = shards == shard
-        packed = quotient_filter.packed(runs[:, here], 500 * counts[here], shard_bits)
-        back, n = quotient_filter.unpacked(packed, words, shard, shard_bits)
-        found.update(dict(zip(map(tuple, quotient_filter.restored(back).T.tolist()), n.tolist())))
+        packed = layout.pack(keys[:, here], 500 * counts[here], shard_bits)
+        back, n = layout.unpack(packed, shard, shard_bits)
+        found.update(dict(zip(map(tuple, layout.ids(back).T.tolist()), n.tolist())))
     assert found == {run: 500 * n for run, n in Counter(map(tuple, ids.T.tolist())).items()}
 
 
-def test_equal_first_words_are_told_apart():
-    runs = np.array([[5, 5, 5, 5], [1, 2, 1, 2]], dtype=np.uint64)
-    runs, counts = quotient_filter.added_up(runs, np.array([1, 10, 100, 1000]))
-    assert runs.tolist() == [[5, 5], [1, 2]] and counts.tolist() == [101, 1010]
+def test_equal_first_numbers_are_told_apart():
+    keys = np.array([[5, 5, 5, 5], [1, 2, 1, 2]], dtype=np.uint64)
+    keys, counts = quotient_filter.added_up(keys, np.array([1, 10, 100, 1000]))
+    assert keys.tolist() == [[5, 5], [1, 2]] and counts.tolist() == [101, 1010]
