@@ -25,20 +25,40 @@ def visible_files(corpus_files: DataFrame) -> DataFrame:
     return corpus_files.where(~is_hidden_path("path"))
 
 
-# Parts that the lines of one file are dealt into when they are joined by shuffle.
-PARTS_PER_FILE = 16
+# Bytes of one file that meet in one task, and the most files that may be dealt into parts.
+PART_BYTES = 64 << 20
+MOST_LARGE_FILES = 500_000
+
+
+def _parts(corpus_files: DataFrame) -> tuple[DataFrame, int]:
+    """(file_id, _parts) of visible files with more than one part, and their largest size.
+
+    At most ``MOST_LARGE_FILES`` files can be larger than the total divided by that
+    number, so the list is small whatever the corpus holds.
+    """
+    sizes = visible_files(corpus_files).select("file_id", "size_bytes")
+    total, largest = sizes.agg(F.sum("size_bytes"), F.max("size_bytes")).first()
+    part = max(PART_BYTES, (total or 0) // MOST_LARGE_FILES)
+    parts = F.ceil(F.col("size_bytes") / part).cast("int").alias("_parts")
+    return sizes.where(F.col("size_bytes") > part).select("file_id", parts), (largest or 0) // part
 
 
 def _visible_rows(corpus_files: DataFrame, text_lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Lines of visible files with ``keep`` columns of the file list and ``_part``.
 
     A merged log can hold a tenth of all lines. Joined on file_id alone, they would
-    meet in one task, so a file's lines are dealt into parts by line_id and the short
-    file list is repeated once for each part.
+    meet in one task. So the lines of a large file are dealt by line_id into parts of
+    about ``PART_BYTES``, and the file's row is repeated once for each part.
     """
-    parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS_PER_FILE - 1))).alias("_part")
-    files = visible_files(corpus_files).select("file_id", *keep, parts)
-    lines = text_lines.withColumn("_part", F.pmod("line_id", F.lit(PARTS_PER_FILE)).cast("int"))
+    files = visible_files(corpus_files).select("file_id", *keep)
+    large, over = _parts(corpus_files)
+    if not over:
+        return text_lines.join(files.withColumn("_part", F.lit(0)), on="file_id", how="inner")
+    parts = F.coalesce("_parts", F.lit(1))
+    files = files.join(F.broadcast(large), "file_id", "left")
+    files = files.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
+    lines = text_lines.join(F.broadcast(large), "file_id", "left")
+    lines = lines.withColumn("_part", F.pmod("line_id", parts).cast("int")).drop("_parts")
     return lines.join(files, on=["file_id", "_part"], how="inner")
 
 

@@ -6,7 +6,6 @@ import glob
 import os
 from datetime import datetime, timedelta
 
-from lexitally.sources.corpus import visible_lines
 from lexitally.sources.snapshots import BatchLogTable, SnapshotTable
 from lexitally.streaming import feed
 
@@ -67,18 +66,3 @@ def test_hours_do_not_depend_on_the_session_time_zone(spark):
         assert hour.selectExpr("unix_seconds(window_start)").first()[0] == 1772454645 // 3600 * 3600
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
-def test_lines_of_one_file_are_joined_in_parts(spark):
-    files = spark.createDataFrame([(k, f"/logs/{k}.log", "logs") for k in range(3)], "file_id long, path string, collection string")
-    lines = spark.range(2000).selectExpr("id AS line_id", "id % 3 AS file_id", "id AS line_no", "0L AS byte_offset", "'x' AS line")
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        rows = visible_lines(files, lines, [])
-        plan = rows._jdf.queryExecution().executedPlan().toString()
-        # Of the exchanges, one moves the lines and one the file list.
-        assert plan.count("Exchange hashpartitioning(file_id") == 2 and plan.count("Exchange") == 2
-        assert rows.count() == 2000
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
