@@ -257,3 +257,48 @@ SELECT collection, count(*) FILTER (WHERE n_collections = 1)::BIGINT AS n_exclus
        coalesce(sum(cnt) FILTER (WHERE n_collections = 1), 0)::BIGINT AS n_exclusive_tokens,
        count(*)::BIGINT AS n_words
 FROM pc JOIN spread USING (word) GROUP BY 1"""
+
+# What each job of the run log gives over the files below its own input folder.
+JOB_RESULTS_CTE = CORPUS_TOKENS_CTE + """,
+input_words AS (
+  SELECT input_path, lower(token) AS word, count(*)::BIGINT AS cnt
+  FROM tokens JOIN vis USING (file_id) JOIN (SELECT DISTINCT input_path FROM job_runs) ON starts_with(path, input_path || '/')
+  GROUP BY 1, 2),
+input_running AS (
+  SELECT input_path, upper(word) AS word,
+         (sum(cnt) OVER (PARTITION BY input_path ORDER BY upper(word)))::BIGINT AS running_cnt
+  FROM input_words),
+input_ints AS (
+  SELECT input_path, TRY_CAST(word AS INT)::BIGINT AS num FROM input_running WHERE regexp_full_match(word, '[0-9]+')
+  UNION ALL SELECT input_path, running_cnt FROM input_running),
+results AS (
+  SELECT 'wordfreq' AS job_name, input_path, word AS key, cnt AS value FROM input_words
+  UNION ALL SELECT 'upper-chain', input_path, word, running_cnt FROM input_running
+  UNION ALL SELECT 'wordfreq-hist', input_path, cnt::VARCHAR, count(*)::BIGINT FROM input_words GROUP BY input_path, cnt
+  UNION ALL SELECT 'upper-chain-hist', input_path, num::VARCHAR,
+                   (sum(count(*)) OVER (PARTITION BY input_path ORDER BY num))::BIGINT
+            FROM input_ints WHERE num IS NOT NULL GROUP BY input_path, num)
+"""
+REBUILT_JOB_OUTPUTS = JOB_RESULTS_CTE + """
+SELECT output_path, key, value FROM results JOIN (
+  SELECT output_path, arg_max(job_name, (submitted_at, run_id)) AS job_name,
+         arg_max(input_path, (submitted_at, run_id)) AS input_path
+  FROM job_runs GROUP BY 1) USING (job_name, input_path)"""
+AUDITED_JOB_OUTPUTS = JOB_RESULTS_CTE + PAIR_RECORDS_CTE.replace("WITH", ",", 1) + """,
+runs AS (
+  SELECT output_path, arg_max(run_id, (submitted_at, run_id)) AS run_id, arg_max(job_name, (submitted_at, run_id)) AS job_name,
+         arg_max(input_path, (submitted_at, run_id)) AS input_path
+  FROM job_runs WHERE state = 'SUCCEEDED' GROUP BY 1),
+stored AS (SELECT run_id, key, min(cnt) AS least, max(cnt) AS most FROM valid GROUP BY 1, 2),
+fresh AS (SELECT run_id, key, value FROM runs JOIN results USING (job_name, input_path)),
+compared AS (SELECT run_id, key, least, most, value FROM stored FULL JOIN fresh USING (run_id, key)),
+counted AS (
+  SELECT run_id, count(*) FILTER (WHERE least = value AND most = value) AS n_equal,
+         count(*) FILTER (WHERE least <> value OR most <> value) AS n_wrong,
+         count(*) FILTER (WHERE least IS NULL) AS n_missing, count(*) FILTER (WHERE value IS NULL) AS n_extra
+  FROM compared GROUP BY 1),
+bad AS (SELECT run_id, count(*) AS n_invalid FROM parsed WHERE pair_id NOT IN (SELECT pair_id FROM valid) GROUP BY 1)
+SELECT output_path, run_id, job_name, coalesce(n_equal, 0)::BIGINT AS n_equal, coalesce(n_wrong, 0)::BIGINT AS n_wrong,
+       coalesce(n_missing, 0)::BIGINT AS n_missing, coalesce(n_extra, 0)::BIGINT AS n_extra,
+       coalesce(n_invalid, 0)::BIGINT AS n_invalid
+FROM runs LEFT JOIN counted USING (run_id) LEFT JOIN bad USING (run_id)"""

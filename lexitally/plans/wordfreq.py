@@ -37,19 +37,18 @@ def word_histogram(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     return histogram(counts, "cnt", groups=groups)
 
 
-def running_word_counts(counts: DataFrame) -> DataFrame:
-    """(word, running_cnt): counts summed over all words up to this one in
-    UTF-8 byte order (Spark's string order), distributed by word ranges."""
-    return running_total(counts.select("word", "cnt"), ["word"], {"running_cnt": "cnt"}).select(
-        "word", "running_cnt"
-    )
+def running_word_counts(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """(groups..., word, running_cnt): counts summed over all words of the group up to
+    this one in UTF-8 byte order (Spark's string order), distributed by word ranges."""
+    rows = counts.select(*groups, "word", "cnt")
+    return running_total(rows, ["word"], {"running_cnt": "cnt"}, partition_by=groups).select(*groups, "word", "running_cnt")
 
 
-def collected_integers(running: DataFrame) -> DataFrame:
+def collected_integers(running: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Numbers found in (word, running_cnt) rows: every running total, plus
     every word that is a 32-bit non-negative integer. One row per number."""
-    numeric_words = running.where(is_plain_int("word")).select(plain_int("word").alias("num"))
-    totals = running.select(F.col("running_cnt").cast("bigint").alias("num"))
+    numeric_words = running.where(is_plain_int("word")).select(*groups, plain_int("word").alias("num"))
+    totals = running.select(*groups, F.col("running_cnt").cast("bigint").alias("num"))
     return numeric_words.unionByName(totals)
 
 
@@ -61,10 +60,10 @@ def running_count_of_values(nums: DataFrame, value_col: str = "num", groups: Seq
     )
 
 
-def integer_running_histogram(running: DataFrame) -> DataFrame:
+def integer_running_histogram(running: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """The second stage of the chained job as written: running counts of the
-    integers in a (word, running_cnt) table."""
-    return running_count_of_values(collected_integers(running))
+    integers in a (word, running_cnt) table, optionally within groups."""
+    return running_count_of_values(collected_integers(running, groups), groups=groups)
 
 
 def weighted_words(lines: DataFrame, id_col: str, seed: int | None = None) -> DataFrame:

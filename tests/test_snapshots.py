@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from lexitally.plans.totals import merge_totals, upsert_into
+from lexitally.sources import snapshots
 from lexitally.sources.snapshots import BatchLogTable, SnapshotTable
 
 
@@ -31,6 +32,22 @@ def test_unfinished_snapshot_is_invisible(spark, workdir):
     assert not table.is_applied("2")
 
 
+def test_changes_add_up_and_are_folded_now_and_then(spark, workdir, monkeypatch):
+    monkeypatch.setattr(snapshots, "FOLD_EVERY", 2)
+    table = SnapshotTable(spark, os.path.join(workdir, "t"), retain_hours=0)
+    how = {"cnt": "sum", "first": "min"}
+    for batch in range(8):
+        rows = [("a", 1, 9 - batch), ("b", 1 if batch % 2 == 0 else -1, 0)]
+        changes = spark.createDataFrame(rows, "word string, cnt bigint, first bigint")
+        assert table.add(changes, str(batch), how) and not table.add(changes, str(batch), how)
+        want = [("a", batch + 1, 9 - batch)] + ([("b", 1, 0)] if batch % 2 == 0 else [])
+        # Another reader needs to know nothing about the columns.
+        assert sorted(tuple(r) for r in SnapshotTable(spark, table.root).read().collect()) == want
+    # What the last whole table replaced stays until the next one comes.
+    folders = sorted(name.split("-")[0] for name in os.listdir(table.root))
+    assert folders == ["c00000005", "c00000006", "c00000008", "v00000004", "v00000007"]
+
+
 def test_batch_log_appends_once(spark, workdir):
     log = BatchLogTable(spark, os.path.join(workdir, "log"))
     rows = spark.createDataFrame([(1,)], "event_id bigint")

@@ -43,7 +43,7 @@ def _land(spark, landing, index):
 
 
 def _table(spark, path):
-    return sorted(tuple(r) for r in SnapshotTable(spark, path).read().collect())
+    return sorted((tuple(r) for r in SnapshotTable(spark, path).read().collect()), key=str)
 
 
 def test_dedup_counts_survive_restarts(spark, workdir):
@@ -103,12 +103,8 @@ def test_agent_monitoring(spark, workdir):
     for i in range(len(BATCHES)):
         _land(spark, landing, i)
     feed = S.read_feed(spark, landing, max_files_per_trigger=1)
-    q1 = S.agent_delivery_stream(feed, f"{workdir}/d", f"{workdir}/ck1")
-    q2 = S.agent_event_stream(feed, f"{workdir}/e", f"{workdir}/ck2")
-    q1.awaitTermination()
-    q2.awaitTermination()
-    rows = S.agent_hourly_lines(SnapshotTable(spark, f"{workdir}/d").read(), SnapshotTable(spark, f"{workdir}/e").read())
-    got = sorted(((r[0] or ""), r[1], r[2], r[3], r[4]) for r in rows.collect())
+    S.agent_hourly_stream(feed, f"{workdir}/hours", f"{workdir}/ck").awaitTermination()
+    got = sorted(((r[0] or ""), *r[1:]) for r in _table(spark, f"{workdir}/hours"))
     assert got == [
         ("", T0, 1, 1, 1),
         ("edge-1", T0, 2, 4, 1),
