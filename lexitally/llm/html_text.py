@@ -1,32 +1,33 @@
 """Main text of web pages: the best-scoring stretch of a page's words and tags.
 
-Read from start to end, a page is a row of words and tags. Every word scores a
-little above zero and every tag at or below it, the more so the rarer that tag is
-inside articles. The article is the contiguous stretch with the largest sum, which
-one scan finds. Menus and footers, with a tag every few words, lower the sum and
-stay outside.
+Read from start to end, a page is a row of words and tags. Every word scores one, and
+tags score at or below zero. The article is the contiguous stretch with the largest sum,
+which one scan finds. Menus, adverts and footers stay outside, as their tags cost more
+than their words bring in.
 
 The weights come from pages that mark their article themselves (``<article>`` or
-``<main>``): they are log ratios of how common words and each tag are inside and
-outside. Tasks count, Spark adds up, and the driver gets one row per tag name.
+``<main>``): a tag that stands outside of articles costs a multiple of the words that are
+usually next to it there, and less if it stands inside too. Tasks count, Spark adds
+up, and the driver gets the counts of the most frequent tags only.
 
 Elements that are never article text, such as scripts, menus, forms, adverts and
 reader comments, are left out wherever they stand, by their name, class or id, unless
 the article is inside. If one is not closed, only its tag is.
 
 White space and the edges of blocks become one space, and character references
-are decoded. A null page, and one without words, has an empty text. Only the
-columns named in a call are read.
+are decoded. A null page, and one without words, has an empty text. Of stretches with
+equal sums the one that ends first counts. Repeated rows each get their text, and an empty
+table gives an empty result. Only the columns named in a call are read. The time for a page
+grows with its length, also if tags, quotes or comments are never closed.
 """
 
 from __future__ import annotations
 
 import html
-import math
 import re
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import accumulate
 
 import pandas as pd
@@ -35,13 +36,12 @@ from pyspark.sql import functions as F
 
 from lexitally.session import read_table
 
-#: Comments, declarations, elements without text, and tags. Quoted values may hold ">".
-MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>
-    |<(?P<raw>script|style|noscript|template|textarea|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
-    |<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<more>(?:"[^"]*"|'[^']*'|[^'">])*+|[^>]*)>""",
-    re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
+NAME = re.compile("<(/?)([a-z][a-z0-9:-]*)", re.IGNORECASE)
+#: Elements whose contents are no markup, and none of the page's text either.
+RAW_END = {
+    name: re.compile(f"</{name}\\s*>", re.IGNORECASE) for name in ("script", "style", "noscript", "template", "textarea", "title")
+}
+QUOTE_OR_END = re.compile("[\"'>]")
 #: Elements that stand inside a line of text and so don't end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q rp rt ruby s samp small span "
@@ -64,21 +64,56 @@ TOPIC_KINDS = re.compile(
     "ads?|banner|consent|cookies?|menu|notice|promo\\w*|related|share|sharing|social|sponsor\\w*|widget", re.IGNORECASE
 )
 ARTICLE = frozenset(["article", "main"])
-WORD = "word"
 #: Weight of a tag never seen, and how many sightings it takes to outweigh it.
 UNKNOWN_TAG, SMOOTHING = -0.3, 100
+#: How many times the average number of words next to it a tag outside of articles costs.
+MARGIN = 4
+#: Tags that get weights of their own; pages hold endless invented ones.
+TAGS = 1_000
 
 
 def page_tokens(page: str) -> list[tuple[str, str, str]]:
     """(text, tag, attributes) in page order: a text with the tag behind it.
 
-    A closing tag begins with "/". Markup without text of its own has an empty tag.
+    A closing tag begins with "/". Markup without text of its own has an empty tag. Reads
+    any page once from start to end, however broken its markup is.
     """
-    tokens, end = [], 0
-    for found in MARKUP.finditer(page):
-        name = (found["close"] + found["name"]).lower() if found["name"] else ""
-        tokens.append((page[end : found.start()], name, found["more"] or ""))
-        end = found.end()
+    tokens, end, at = [], 0, 0
+    last_end, unquoted = page.rfind(">"), 0
+
+    def tag_end(start: int) -> int:
+        """Behind the tag's ">", which may also stand in quoted values before it."""
+        nonlocal unquoted
+        place = start
+        # Where a quote is known to stay open, tags before it end at the next ">".
+        while start >= unquoted:
+            found = QUOTE_OR_END.search(page, place)
+            if found and found[0] == ">":
+                return found.end()
+            place = page.find(found[0], found.end()) + 1 if found else 0
+            if not place:
+                unquoted = found.start() + 1 if found else len(page)
+        return page.find(">", start) + 1
+
+    while 0 <= (at := page.find("<", at)) < last_end:
+        start, name, more = at, "", ""
+        tag = NAME.match(page, at)
+        if page.startswith("<!--", at):
+            at = page.find("-->", at + 4) + 3
+            at = at if at > 2 else len(page)
+        elif page.startswith(("<!", "<?"), at):
+            at = page.find(">", at) + 1
+        elif tag and tag.end() <= last_end:
+            at = tag_end(tag.end())
+            name, more = (tag[1] + tag[2]).lower(), page[tag.end() : at - 1]
+            if name in RAW_END:
+                closed = RAW_END[name].search(page, at)
+                at, name = closed.end() if closed else len(page), ""
+        else:
+            at += 1
+            continue
+        tokens.append((page[end:start], name, more))
+        end = at
     return [*tokens, (page[end:], "", "")]
 
 
@@ -133,70 +168,82 @@ def kept_tokens(page: str) -> list[tuple[str, str]]:
     return kept
 
 
-def count_features(pages: pd.Series) -> Counter:
-    """(word or tag, whether inside an article) -> occurrences, over pages that mark one."""
-    counts: Counter = Counter()
+def count_features(pages: Iterable[str]) -> dict[str, list[int]]:
+    """Of each tag: how often it stands inside and outside of articles, and how many words
+    are next to it outside, over pages that mark their article."""
+    counts: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
     for page in pages:
         tokens = page_tokens(page)
         ends = element_ends(tokens)
         start = next((k for k, (_, tag, _) in enumerate(tokens) if tag in ARTICLE and k in ends), None)
         if start is None:
             continue
-        for k, (text, tag, _) in enumerate(tokens):
-            counts[WORD, start < k <= ends[start]] += len(text.split())
-            if tag and tag.lstrip("/") not in ARTICLE:
-                counts[tag, start < k < ends[start]] += 1
+        for k, (text, tag, _) in enumerate(tokens[:-1]):
+            if not tag or tag.lstrip("/") in ARTICLE:
+                continue
+            if start < k < ends[start]:
+                counts[tag][0] += 1
+            else:
+                counts[tag][1] += 1
+                # An opening tag answers for the words behind it, a closing one for those before it.
+                counts[tag][2] += len((text if tag[0] == "/" else tokens[k + 1][0]).split())
     return counts
 
 
 def learn_weights(pages: DataFrame, html_col: str = "html") -> dict[str, float]:
-    """Scores of words and tags from all pages that mark their article."""
+    """Scores of tags from all pages that mark their article, for the ``TAGS`` most frequent tags."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(name, inside, n) for (name, inside), n in count_features(batch["html"].dropna()).items()]
-            yield pd.DataFrame(rows, columns=["name", "inside", "n"])
-
-    counted = pages.select(F.col(html_col).alias("html")).mapInPandas(count, "name string, inside boolean, n long")
-    sums = counted.groupBy("name").agg(
-        F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"), F.sum("n").alias("n")
-    )
-    return weights_from({r["name"]: (r["inside"], r["n"] - r["inside"]) for r in sums.collect()})
-
-
-def weights_from(counts: Mapping[str, tuple[int, int]]) -> dict[str, float]:
-    """Log ratio of each feature's share inside and outside; words stay above 0, tags at or below.
-
-    The fewer times a tag was seen, the closer its weight is to that of an unknown tag.
-    """
-    inside, outside = (sum(c[k] for c in counts.values()) + 1 for k in (0, 1))
-    weights = {WORD: 1.0}
-    for name, (a, b) in counts.items():
-        ratio = math.log((a + 0.5) / inside) - math.log((b + 0.5) / outside)
-        if name == WORD:
-            weights[name] = max(ratio, 0.1)
-        else:
-            weights[name] = (min(ratio, 0.0) * (a + b) + UNKNOWN_TAG * SMOOTHING) / (a + b + SMOOTHING)
+            rows = [(name, *n) for name, n in count_features(batch["html"].dropna()).items()]
+            yield pd.DataFrame(rows, columns=["name", "inside", "outside", "words"])
+
+    counted = pages.select(F.col(html_col).alias("html")).mapInPandas(count, "name string, inside long, outside long, words long")
+    numbers = ["inside", "outside", "words"]
+    sums = counted.groupBy("name").agg(*[F.sum(c).alias(c) for c in numbers])
+    known = sums.orderBy(F.desc(F.col("inside") + F.col("outside")), "name").limit(TAGS)
+    return weights_from({r["name"]: tuple(r[c] for c in numbers) for r in known.collect()})
+
+
+def weights_from(counts: Mapping[str, tuple[int, int, int]]) -> dict[str, float]:
+    """What each tag costs, in words: enough to outweigh the words next to it outside of
+    articles if it only stands there, and nothing if it stands inside as often. The fewer
+    times a tag was seen, the closer its cost is to that of an unknown one."""
+    weights = {}
+    for name, (inside, outside, words) in counts.items():
+        seen = inside + outside
+        cost = (MARGIN * words / outside + 1) * (outside - inside) if outside > inside else 0.0
+        weights[name] = (UNKNOWN_TAG * SMOOTHING - cost) / (seen + SMOOTHING)
     return weights
 
 
-def main_text(page: str | None, weights: Mapping[str, float]) -> str:
-    """Text of the stretch of words and tags with the largest score."""
-    tokens = kept_tokens(page or "")
+def best_stretch(tokens: Sequence[tuple[str, str]], weights: Mapping[str, float]) -> tuple[int, int]:
+    """Start and end of the (text, tag) tokens with the largest score. Every word scores 1,
+    and tags what ``weights`` says; the tag behind the last text doesn't count."""
     best, total, start, stretch = 0.0, 0.0, 0, (0, 0)
     for k, (text, tag) in enumerate(tokens):
-        total += weights[WORD] * len(text.split())
+        total += len(text.split())
         if total > best:
             best, stretch = total, (start, k + 1)
         total += weights.get(tag, UNKNOWN_TAG) if tag and tag.lstrip("/") not in ARTICLE else 0.0
         if total <= 0:
             total, start = 0.0, k + 1
+    return stretch
+
+
+def text_of(tokens: Sequence[tuple[str, str]]) -> str:
     parts = []
-    for text, tag in tokens[slice(*stretch)]:
+    for text, tag in tokens:
         parts += [html.unescape(text), "" if tag.lstrip("/") in INLINE else " "]
     return " ".join("".join(parts).split())
 
 
+def main_text(page: str | None, weights: Mapping[str, float]) -> str:
+    """Text of the stretch of words and tags with the largest score."""
+    tokens = kept_tokens(page or "")
+    return text_of(tokens[slice(*best_stretch(tokens, weights))])
+
+
 def extract_text(
     pages: DataFrame, weights: Mapping[str, float], id_col: str = "page_id", html_col: str = "html", keep: tuple[str, ...] = ()
 ) -> DataFrame:

@@ -1,10 +1,12 @@
 """Page texts, url rules and nearest codes against plain computations."""
 
 import random
+import time
 
 import pytest
 
 from lexitally.llm import hamming_search, html_text, url_filter
+from table_checks import sf_dir
 
 # A made-up page; %s is its article.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a="</p>";</script></head><body>
@@ -40,7 +42,7 @@ def test_main_text(spark):
 )
 def test_articles_inside_other_elements(page):
     text = "Bake them for ten minutes and let them cool."
-    assert html_text.main_text(page % text, {"word": 1.0, "a": -1.0, "div": -0.1}) == text
+    assert html_text.main_text(page % text, {"a": -1.0, "div": -0.1}) == text
 
 
 def test_scan_cuts_links_in_small_tables(spark):
@@ -54,11 +56,56 @@ def test_scan_cuts_links_in_small_tables(spark):
 
 
 def test_rare_tag_behind_a_title():
-    links = dict.fromkeys(["li", "a", "/a", "/li"], (0, 17_000))
-    weights = html_text.weights_from({"word": (1_600_000, 80_000), "h1": (3_000, 0), "/h1": (3_000, 0), **links} | {"p": (24_000, 0), "hr": (0, 1)})
+    links = dict.fromkeys(["li", "a", "/a", "/li"], (0, 17_000, 17_000))
+    weights = html_text.weights_from({"h1": (3_000, 0, 0), "/h1": (3_000, 0, 0), "p": (24_000, 0, 0), "hr": (0, 1, 0)} | links)
     assert html_text.main_text("<h1>Two words</h1><hr><x-line></x-line><p>and a text</p>", weights) == "Two words and a text"
 
 
+def test_scan_finds_the_best_stretch():
+    rnd = random.Random(8)
+    weights = {"a": -2.0, "/a": -1.5, "p": 0.0, "div": -4.0}
+    for _ in range(300):
+        tokens = [(" w" * rnd.choice([0, 0, 1, 2, 5]), rnd.choice(["a", "/a", "p", "div", "", "x", "article"])) for _ in range(12)]
+        words = [len(text.split()) for text, _ in tokens]
+        costs = [weights.get(tag, html_text.UNKNOWN_TAG) if tag not in ("", "article") else 0.0 for _, tag in tokens]
+
+        def score(start, end):
+            return sum(words[start:end]) + sum(costs[start : end - 1])
+
+        best = max(score(start, end) for end in range(1, 13) for start in range(end))
+        found = html_text.best_stretch(tokens, weights)
+        assert score(*found) == pytest.approx(best) if best > 0 else found == (0, 0)
+
+
+def test_scan_needs_no_names(spark):
+    """The scan alone finds the marked articles of stored pages."""
+    pages = spark.read.parquet(sf_dir("sf0.01") + "/pages.parquet")
+    weights = html_text.learn_weights(pages)
+    right = 0
+    rows = pages.collect()
+    for row in rows:
+        tokens = [(text, tag) for text, tag, _ in html_text.page_tokens(row.html)]
+        tags = [tag for _, tag in tokens]
+        article = tokens[tags.index("article") + 1 : tags.index("/article") + 1]
+        found = tokens[slice(*html_text.best_stretch(tokens, weights))]
+        right += html_text.text_of(found) == html_text.text_of(article)
+    assert right >= 0.95 * len(rows)
+
+
+@pytest.mark.parametrize("part", ["<script ", '<a "', '<a ">"', "<div>", "<!--", "<a>'", '<a b=">', "<title>", "<p class='x' "])
+def test_broken_pages_take_no_longer(part):
+    page = "some text " + part * (1_000_000 // len(part))
+    start = time.process_time()
+    for end in ("", ">", "'>"):
+        html_text.main_text(page + end, {})
+    assert time.process_time() - start < 15
+
+
+def test_no_pages(spark):
+    pages = spark.createDataFrame([], "page_id long, html string")
+    assert html_text.extract_text(pages, html_text.learn_weights(pages)).collect() == []
+
+
 def test_url_rules(spark):
     urls = {
         None: ("", "", None, "allow"),
