@@ -15,17 +15,19 @@ the driver gets one row per language and byte triple. That number follows the
 languages' spelling, not the corpus. The finished price table is a few megabytes.
 
 A null text, and one without any letter, is ``und`` with score 0. So is every text
-if nothing was labelled. Only the columns named in a call are read.
+if nothing was labelled. If two languages give equally short codes, the first in order of
+name wins. Repeated rows teach each time and are all predicted; an empty table gives an
+empty result. Only the columns named in a call are read.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ from lexitally.llm.batches import runs_of_texts
 from lexitally.session import read_table
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 # Symbols: 0 for a blank, 1 to 26 for letters, one for each byte beyond ASCII.
 SYMBOL = np.array(

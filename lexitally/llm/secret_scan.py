@@ -9,7 +9,8 @@ predict them, while a random key adds about as many as it has. Candidates with m
 copy of them in the same text.
 
 Spans count code points from 0, the end exclusive. A null text is empty and has no
-spans. Only the id and text columns are read.
+spans. Repeated rows are each scanned by themselves, and an empty table gives an empty
+result. Only the id and text columns are read.
 """
 
 from __future__ import annotations
@@ -56,6 +57,15 @@ private_key public_key certificate BEGIN RSA PRIVATE KEY END CERTIFICATE ssh-rsa
 get_credentials set_credentials login_required authenticate authorization_header authenticated_user
 import return function const static public class string value default config settings environment
 username database connection localhost password_hash verify_signature create_session session_timeout
+/usr/local/lib/python3/site-packages/dist-packages /usr/share/doc /usr/bin/env /etc/nginx/conf.d /var/log/messages
+/home/user/projects/src/main/java/resources/templates/index.html /opt/application/current/releases/node_modules
+/tmp/cache/build/output/target/classes C:/Program-Files/Common-Files/Windows/System32 docs/images/assets/scripts/styles
+github.com/example/repository/blob/master/README.md issues/pull/commit/branch release-candidate version-1.0.0-SNAPSHOT
+getUserById setDefaultValue isEnabled hasPermission createInstance updateConfiguration deleteOrganization findElement
+CurrentUserSettingsProvider RequestHandlerFactory ResponseController ServiceManager ExceptionListener TestCaseBuilder
+max_connections timeout_seconds file_name_prefix total_count start_date end_time created_at updated_by parent_id
+international information documentation development administration transaction communication implementation ability
+2019-01-01T00:00:00 2024-12-31 monday january
 0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ
 """
 
@@ -97,10 +107,13 @@ class NoveltyScan:
         return added / size
 
     def is_novel(self, text: str, start: int, end: int) -> bool:
-        # Keys mix digits with letters; words and paths rarely do.
         value = text[start:end]
-        mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-        return mixed and end - start >= SHORTEST and self.novelty(text, start, end) >= self.threshold
+        letters, numbers = (any(map(kind, value)) for kind in (str.isalpha, str.isdigit))
+        # Digits alone are numbers, which hardly compress either. Without digits, words joined by
+        # "_" or "-" are a name, and so is what holds a sensitive word.
+        named = NEAR_SENSITIVE.search(value) or re.search("[_-]", value.strip("_-="))
+        possible = letters and (numbers or not named)
+        return possible and end - start >= SHORTEST and self.novelty(text, start, end) >= self.threshold
 
     def novel_parts(self, text: str, start: int, end: int) -> list[tuple[int, int]]:
         """Novel parts of a string before, between and behind the sensitive words in it."""
