@@ -18,6 +18,8 @@ once per code. Only the id and vector columns are read.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,35 +37,51 @@ def sign_code(vector: str | Column) -> Column:
     )
 
 
+def fitting_segments(codes: int) -> int:
+    """Segments for an index of that many different codes.
+
+    Segments of about log2(codes) bits leave a few codes to each key, however many there
+    are. Shorter ones would make each lookup grow with the table, longer ones need more lookups.
+    """
+    return max(1, round(BITS / max(1.0, math.log2(max(codes, 2)))))
+
+
+def segment_widths(segments: int) -> list[int]:
+    """Bits of each segment, as equal as can be."""
+    return [BITS // segments + (n < BITS % segments) for n in range(segments)]
+
+
 def segment_keys(code: str, segments: int) -> Column:
-    """array<(segment, key)> of a code's segments."""
-    width = BITS // segments
-    mask = F.lit((1 << width) - 1).cast("long")
-    return F.array(
-        *[
-            F.struct(F.lit(k).alias("segment"), F.shiftrightunsigned(code, k * width).bitwiseAND(mask).alias("key"))
-            for k in range(segments)
-        ]
-    )
+    """array<(segment, width, key)> of a code's segments."""
+    widths = segment_widths(segments)
+    parts = []
+    for n, width in enumerate(widths):
+        mask = F.lit((1 << width) - 1 if width < BITS else -1).cast("long")
+        key = F.shiftrightunsigned(code, sum(widths[:n])).bitwiseAND(mask)
+        parts.append(F.struct(F.lit(n).alias("segment"), F.lit(width).alias("width"), key.alias("key")))
+    return F.array(*parts)
 
 
-def nearest_codes(queries: DataFrame, rows: DataFrame, k: int = 10, segments: int = 4) -> DataFrame:
+def nearest_codes(queries: DataFrame, rows: DataFrame, k: int = 10, segments: int | None = None) -> DataFrame:
     """(query_id, rank, neighbour_id, distance) of the k nearest rows of each query.
 
-    Both inputs have the columns ``id`` and ``code``. ``segments`` must divide 64;
-    segments of about log2(number of rows) bits need the fewest lookups.
+    Both inputs have the columns ``id`` and ``code``. The number of ``segments`` follows
+    the number of different codes if it isn't given.
     """
     checkpoint_dir(rows.sparkSession)
-    width = BITS // segments
     smallest = Window.partitionBy("code").orderBy("id")
-    index = (
+    codes = (
         rows.dropna()
         .distinct()
         .withColumn("n", F.row_number().over(smallest))
         .where(F.col("n") <= k)
         .groupBy("code")
         .agg(F.collect_list("id").alias("ids"))
-        .select("code", "ids", F.explode(segment_keys("code", segments)).alias("s"))
+        .checkpoint()
+    )
+    segments = segments or fitting_segments(codes.count())
+    index = (
+        codes.select("code", "ids", F.explode(segment_keys("code", segments)).alias("s"))
         .select(F.col("s.segment").alias("at"), F.col("s.key").alias("part"), "code", "ids")
         .checkpoint()
     )
@@ -77,7 +95,7 @@ def nearest_codes(queries: DataFrame, rows: DataFrame, k: int = 10, segments: in
     )
     nearest = Window.partitionBy("query_id").orderBy("distance", "neighbour_id")
     found = finished = None
-    for radius in range(width + 1):
+    for radius in range(max(segment_widths(segments)) + 1):
         # What is farther than a query's k-th neighbour so far does not leave the join.
         distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code")))
         same = (F.col("segment") == F.col("at")) & (F.col("key") == F.col("part"))
@@ -101,8 +119,8 @@ def nearest_codes(queries: DataFrame, rows: DataFrame, k: int = 10, segments: in
             .join(farthest, "query_id", "left")
             .withColumn("bound", F.coalesce("kth", "bound"))
             .drop("kth")
-            .where(F.col("flipped") < width - 1)
-            .withColumn("flipped", F.explode(F.sequence(F.col("flipped") + 1, F.lit(width - 1))))
+            .where(F.col("flipped") < F.col("width") - 1)
+            .withColumn("flipped", F.explode(F.sequence(F.col("flipped") + 1, F.col("width") - 1)))
             .withColumn("key", F.col("key").bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("flipped"))))
             .checkpoint()
         )

@@ -123,15 +123,30 @@ def test_url_rules(spark):
     assert got == list(urls.values())
 
 
-def test_nearest_codes(spark):
+@pytest.mark.parametrize("segments", [None, 4, 3])
+def test_nearest_codes(spark, segments):
     rnd = random.Random(6)
     centres = [rnd.getrandbits(63) for _ in range(4)]
     near = [rnd.choice(centres) ^ (1 << rnd.randrange(63)) ^ (1 << rnd.randrange(63)) for _ in range(150)]
     codes = [*near, *[centres[0]] * 60, *(rnd.getrandbits(63) for _ in range(60))]
     rows = spark.createDataFrame([*enumerate(codes), (None, 5), (999, None)], "id long, code long")
     got: dict = {}
-    for r in hamming_search.nearest_codes(rows.where("id % 30 = 0"), rows, k=7).collect():
+    for r in hamming_search.nearest_codes(rows.where("id % 30 = 0"), rows, k=7, segments=segments).collect():
         got.setdefault(r.query_id, []).append((r["rank"], r.distance, r.neighbour_id))
     for q in range(0, len(codes), 30):
         best = sorted(((codes[q] ^ c).bit_count(), i) for i, c in enumerate(codes))[:7]
         assert sorted(got[q]) == [(k + 1, *b) for k, b in enumerate(best)]
+
+
+def test_few_or_repeated_codes(spark):
+    rows = spark.createDataFrame([(1, 0), (2, 1), (2, 1), (2, 3), (3, -1)], "id long, code long")
+    got = hamming_search.nearest_codes(rows.where("id = 1"), rows, k=7).collect()
+    assert sorted((r["rank"], r.neighbour_id, r.distance) for r in got) == [(1, 1, 0), (2, 2, 1), (3, 2, 2), (4, 3, 64)]
+    assert hamming_search.nearest_codes(rows, rows.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("codes", [0, 1, 1000, 10**6, 10**10, 10**13])
+def test_keys_hold_few_codes_at_any_size(codes):
+    widths = hamming_search.segment_widths(hamming_search.fitting_segments(codes))
+    assert sum(widths) == 64
+    assert codes / 2 ** min(widths) <= 64
