@@ -6,7 +6,8 @@ read the model file on the driver; the merging runs on arrays inside Spark
 tasks:
 
 1. a text is cut where no piece of the vocabulary can reach across (before a run
-   of blanks, and around line breaks), so that equal chunks are merged once;
+   of blanks, around line breaks, and in long stretches without blanks between letters
+   that no piece holds side by side), so that equal chunks are merged once;
 2. the chunks a task has not met yet are laid out as one ragged array of symbols;
 3. in every round each chunk applies its own lowest-ranked pair, all chunks at
    once, until no chunk has a pair left;
@@ -35,6 +36,9 @@ BLANK = "▁"  # how the vocabulary spells a blank
 NO_PAIR = np.iinfo(np.int32).max
 # Chunks a task remembers; the memory for them stays near 100 MB.
 REMEMBERED = 500_000
+# Chunks of more characters are searched for further places to cut. A chunk may need a
+# round for each pair it holds, so its time would grow with the square of its length.
+LONG = 64
 
 
 class PieceMerges:
@@ -63,6 +67,10 @@ class PieceMerges:
         self.n_symbols = len(symbols)
         self.chars = np.array([ord(c) for c in chars], dtype=np.uint32)
         self.is_piece = np.array([c in scores for c in chars])
+        place = {c: k for k, c in enumerate(chars)}
+        self.doubles = np.array([place[p[0]] * len(chars) + place[p[1]] for p in scores if len(p) == 2])
+        triples = {p[k : k + 3] for p in scores for k in range(len(p) - 2)}
+        self.triples = np.array([(place[a] * len(chars) + place[b]) * len(chars) + place[c] for a, b, c in triples])
         # Line ends and tabs that no longer piece contains stand alone; so does
         # any blank that follows another character.
         longer = "".join(p for p in scores if len(p) > 1)
@@ -73,7 +81,28 @@ class PieceMerges:
 
     def chunks(self, text: str) -> list[str]:
         """Parts of a text that are merged independently of each other."""
-        return self.chunk.findall(" " + text.replace(BLANK, " ")) if text else []
+        found = self.chunk.findall(" " + text.replace(BLANK, " ")) if text else []
+        if all(len(c) <= LONG for c in found):
+            return found
+        return [part for c in found for part in (self.cut(c) if len(c) > LONG else [c])]
+
+    def cut(self, chunk: str) -> list[str]:
+        """``chunk`` cut between neighbours that no merge can join.
+
+        A piece over both neighbours is either the two alone, or it holds one more
+        character on some side of them.
+        """
+        codes = np.frombuffer(chunk.replace(" ", BLANK).encode("utf-32-le"), dtype=np.uint32)
+        at = np.minimum(np.searchsorted(self.chars, codes), len(self.chars) - 1).astype(np.int64)
+        known, n = self.chars[at] == codes, len(self.chars)
+        pair = at[:-1] * n + at[1:]
+        three = np.isin(pair[:-1] * n + at[2:], self.triples)
+        joined = np.isin(pair, self.doubles)
+        joined[:-1] |= three
+        joined[1:] |= three
+        joined &= known[:-1] & known[1:]
+        ends = [0, *(np.flatnonzero(~joined) + 1).tolist(), len(chunk)]
+        return [chunk[a:b] for a, b in zip(ends, ends[1:])]
 
     def lookup(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and joined symbol of each pair; ``NO_PAIR`` where two symbols don't join."""

@@ -2,6 +2,7 @@
 
 import os
 import random
+import string
 from hashlib import sha256
 
 import pytest
@@ -39,6 +40,24 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, ids string, n_tokens int")
 
 
+def unspaced_texts() -> list[str]:
+    """Long texts without blanks, as in Chinese, addresses or encoded data."""
+    rnd = random.Random(8)
+    words = "the quick brown fox jumps over lazy dogs while seven wizards make toxic brew 的一是不了人我在有他".split()
+    alphabets = ["abcdefghijklmnopqrstuvwxyz", "ACGT", "的一是不了人我在有他这中大来上国個到", string.printable[:62] + "+/é"]
+    return ["".join(rnd.choices(a, k=20_000)) for a in alphabets] + ["".join(rnd.choices(words, k=4_000))]
+
+
+def test_long_texts_without_blanks_fall_apart():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library, merges = SentencePieceProcessor(model_file=path), token_counts.PieceMerges(path)
+    for text in unspaced_texts():
+        chunks = merges.chunks(text)
+        assert "".join(chunks) == " " + text
+        assert merges.count(chunks).sum() == len(library.encode(text))
+    assert max(map(len, merges.chunks(unspaced_texts()[0]))) < 500
+
+
 def test_counts_equal_the_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = SentencePieceProcessor(model_file=path)
