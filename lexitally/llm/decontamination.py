@@ -12,8 +12,9 @@ candidate positions and the texts of documents with a candidate are shuffled.
 
 Words are runs of ASCII letters and digits and of characters beyond ASCII; A-Z
 count as a-z. Null texts have no words. An item of fewer words than a window is
-one window; an item without words matches nothing. Repeated items and documents
-do no harm. Only id and text columns are read.
+one window; an item without words matches nothing. Repeated items do no harm. Each row
+of documents gives one row, judged by its own text, also where ids are repeated or null.
+Only id and text columns are read.
 """
 
 from __future__ import annotations
@@ -166,16 +167,20 @@ def phrase_matches(
 
     # The one-element array has the text split once, not once for each candidate.
     hits = texts.join(candidates, texts["id"].eqNullSafe(candidates["doc"])).select(
-        "doc", F.transform(F.array(word_array("text")), exact)[0].alias("hits")
+        "doc", F.xxhash64("text").alias("text_hash"), F.transform(F.array(word_array("text")), exact)[0].alias("hits")
     )
     places = F.transform("hits", lambda h: F.sequence(h["start"], h["start"] + F.size(h["words"]) - 1))
     hits = hits.select(
         "doc",
+        "text_hash",
         F.size(F.array_distinct(F.flatten(places))).cast("long").alias("n_hit"),
         F.array_sort(F.array_distinct(F.flatten("hits.items"))).alias("items"),
     ).distinct()
-    lengths = docs.select(id_col, F.size(word_array(text_col)).cast("long").alias("n_words"))
-    return lengths.join(hits, lengths[id_col].eqNullSafe(hits["doc"]), "left").select(
+    # Rows that share an id are told apart by their texts.
+    n_words = F.size(word_array(text_col)).cast("long").alias("n_words")
+    lengths = docs.select(id_col, n_words, F.xxhash64(text_col).alias("own_hash"))
+    own = lengths[id_col].eqNullSafe(hits["doc"]) & (lengths["own_hash"] == hits["text_hash"])
+    return lengths.join(hits, own, "left").select(
         id_col,
         "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),

@@ -29,6 +29,9 @@ from lexitally.session import checkpoint_dir, read_table
 
 #: Sampled keys per range: enough to keep ranges within some 20% of each other.
 KEYS_PER_RANGE = 200
+#: Bytes of text in a range, and the fewest ranges per shard. A task holds a few dozen
+#: bytes for each document of its range.
+RANGE_BYTES, FEWEST_RANGES = 4 << 30, 16
 LOW_HALF = (1 << 32) - 1
 
 
@@ -38,13 +41,24 @@ def order_key(id_col: str, text_col: str) -> Column:
     return text.bitwiseAND(F.lit(~LOW_HALF)).bitwiseOR(row.bitwiseAND(F.lit(LOW_HALF)))
 
 
-def range_of(key: Column, splitters: list[int], first: int = 0) -> Column:
-    """Number of splitters at or below ``key``, as nested comparisons (a binary search)."""
+def number_of_ranges(total: int, shards: int) -> int:
+    """Ranges for ``total`` bytes of text, so that a range stays as large as a task can hold."""
+    return max(shards * FEWEST_RANGES, -(-total // RANGE_BYTES))
+
+
+def range_of(key: Column, splitters: list[int]) -> Column:
+    """Number of splitters at or below ``key``, by a binary search.
+
+    The splitters are one constant and the steps follow its logarithm, so that the plan
+    stays small with many thousands of them.
+    """
     if not splitters:
-        return F.lit(first)
-    half = len(splitters) // 2
-    return F.when(key < splitters[half], range_of(key, splitters[:half], first)).otherwise(
-        range_of(key, splitters[half + 1 :], first + half + 1)
+        return F.lit(0)
+    sorted_keys = F.split(F.lit(",".join(map(str, splitters))), ",").cast("array<long>")
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(splitters).bit_length()))])
+    # Beyond the last splitter there is nothing to compare with, and the step is not taken.
+    return F.aggregate(
+        steps, F.lit(0), lambda at, step: at + F.when(F.get(sorted_keys, at + step - 1) <= key, step).otherwise(0)
     )
 
 
@@ -58,12 +72,12 @@ def sampled_splitters(rows: DataFrame, total: int, ranges: int) -> list[int]:
 
 
 def shard_documents(
-    docs: DataFrame, shards: int = 16, ranges_per_shard: int = 16, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, shards: int = 16, ranges: int | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """(id_col, size, text_crc32, shard, slot) of every document.
 
     ``size`` is the text's UTF-8 bytes plus one, ``slot`` counts from 0 within a
-    shard. More ``ranges_per_shard`` make smaller tasks.
+    shard. The number of ``ranges`` follows the size of the texts if it isn't given.
     """
     checkpoint_dir(docs.sparkSession)
     text = F.coalesce(text_col, F.lit(""))
@@ -75,12 +89,12 @@ def shard_documents(
         order_key(id_col, text_col).alias("key"),
     ).checkpoint()
     total = rows.agg(F.sum("size")).first()[0] or 1
-    splitters = sampled_splitters(rows, total, shards * ranges_per_shard)
+    splitters = sampled_splitters(rows, total, ranges or number_of_ranges(total, shards))
     rows = rows.withColumn("range", range_of(F.col("key"), splitters))
 
     # One row per range, whatever the number of documents.
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = (
+    totals = (
         rows.groupBy("range")
         .agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n"))
         .select(
@@ -94,7 +108,7 @@ def shard_documents(
     middle = F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.floor(F.col("size") / 2) - 1
     placed = (
         rows.select("*", middle.alias("middle"), F.row_number().over(inside).alias("n"))
-        .join(F.broadcast(ranges), "range")
+        .join(F.broadcast(totals), "range")
         .select(
             id_col,
             "size",
