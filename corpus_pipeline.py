@@ -35,13 +35,14 @@ def without(docs: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
 
 def told_apart(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
     """``docs`` and a column that differs in every row: doc_id, or if ids are null or
-    repeated, a number in order of doc_id, nulls last."""
+    repeated, a new one with a number in order of doc_id, nulls last."""
     if docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("doc_id is null or n > 1").isEmpty():
         return docs, "doc_id"
     path = work_path(spark, "numbered-documents")
     in_order = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
-    in_order.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path), "_row"
+    key = "_row" + "_" * max(map(len, docs.columns))  # longer than any name in docs
+    in_order.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path), key
 
 
 def keep_recognized_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
