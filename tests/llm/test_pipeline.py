@@ -25,3 +25,9 @@ def test_one_copy_stays_without_unique_ids(spark, workdir):
     spark.createDataFrame([(1, b)], "item_id long, text string").write.parquet(f"{workdir}/benchmark.parquet")
     clean = corpus_pipeline.drop_contaminated(spark, docs, workdir)
     assert sorted(r.row for r in clean.collect()) == [0, 1, 4, 5, 6, 7]
+
+
+def test_columns_named_like_the_row_number(spark):
+    docs = spark.createDataFrame([(7, "a b c", "en", 5), (7, "d e f", "en", 6)], SCHEMA).withColumnRenamed("row", "_row")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(kept.collect()) == sorted(docs.collect())
