@@ -11,8 +11,10 @@ half that angle of its centre, its core, are linked with each other without a co
 A vector farther than one and a half times that angle from the centre is linked with
 nobody in the core. So a large group of near copies costs one pass, not a square.
 
-**Comparison.** What is left is compared in blocks of at most ``BLOCK`` vectors by matrix
-products. Blocks give the number of links of each vector, and as many links as connect
+**Comparison.** The vectors of a label are dealt into blocks of at most ``BLOCK``, and every
+two blocks meet in one task. There the cells are compared one after the other by matrix
+products. So a vector travels once for each block of its label, however many cells it is a
+guest of. A task gives the number of links of each vector, and as many links as connect
 what belongs together, not all pairs.
 
 **Rows.** Equal vectors with equal labels are one from the start and count as often as they
@@ -42,8 +44,10 @@ from lexitally.session import checkpoint_dir, read_table
 SAMPLE = 50_000
 #: Vectors a cell should have, and the largest number of cells.
 CELL, MAX_CELLS = 4_000, 1_000
-#: Vectors of a block.
-BLOCK = 2_048
+#: Vectors of a block, if they have ``WIDTH`` components or fewer. Wider ones make smaller blocks.
+BLOCK, WIDTH = 32_768, 64
+#: Vectors of a matrix product, on either side.
+TILE = 1_024
 # Cosines this near a bound count as on the far side of it, so that rounding loses no link.
 SLACK = 1e-9
 
@@ -74,27 +78,27 @@ def spherical_kmeans(rows: np.ndarray, cells: int, apart: float, rounds: int = 1
     return centres[kept]
 
 
-def places(rows: np.ndarray, centres: np.ndarray, cosine: float) -> pd.DataFrame:
-    """home (cell), guest (cells beyond a near border), core, and rim: home or guest cells
-    whose core may hold something similar."""
-    half = np.arccos(cosine) / 2
+def home_cells(rows: np.ndarray, centres: np.ndarray, cosine: float) -> pd.DataFrame:
+    """home (cell) and core of each row."""
     near = rows @ centres.T
-    home = near.argmax(axis=1)
+    core = near.max(axis=1) >= np.cos(np.arccos(cosine) / 2) + SLACK
+    return pd.DataFrame({"home": near.argmax(axis=1), "core": core})
+
+
+def other_cells(rows: np.ndarray, home: np.ndarray, centres: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """guest (cells beyond a near border) and rim (cells whose core may hold something
+    similar), both with a column for each cell."""
+    half = np.arccos(cosine) / 2
     between = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 1e-300))
-    to_border = (near[np.arange(len(rows)), home][:, None] - near) / between[home]
-    guest = to_border <= np.sin(half) + SLACK
-    guest[np.arange(len(rows)), home] = False
-    core = near.max(axis=1) >= np.cos(half) + SLACK
-    rim = near >= np.cos(min(3 * half, np.pi)) - SLACK
-    rim[core, home[core]] = False
-    return pd.DataFrame(
-        {
-            "home": home,
-            "guest": [np.flatnonzero(g) for g in guest],
-            "core": core,
-            "rim": [np.flatnonzero(r) for r in rim],
-        }
-    )
+    guest, rim = np.empty((2, len(rows), len(centres)), dtype=bool)
+    for start in range(0, len(rows), 5_000):
+        some = slice(start, start + 5_000)
+        near, at = rows[some] @ centres.T, home[some]
+        each = np.arange(len(near))
+        guest[some] = near[each, at][:, None] - near <= (np.sin(half) + SLACK) * between[at]
+        guest[start + each, at] = False
+        rim[some] = near >= np.cos(min(3 * half, np.pi)) - SLACK
+    return guest, rim
 
 
 def connected_rows(near: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -116,37 +120,80 @@ def connected_rows(near: np.ndarray) -> Iterator[tuple[int, int]]:
                 front += more.tolist()
 
 
-def compare_blocks(one: pd.DataFrame, two: pd.DataFrame, cell: int, cosine: float, same: bool) -> pd.DataFrame:
+class Block:
+    """Vectors of one label with their cells, and the links found so far."""
+
+    def __init__(self, rows: pd.DataFrame, centres: np.ndarray, cosine: float):
+        self.vectors = unit_rows(rows["vector"], centres.shape[1])
+        self.key, self.n, self.home, self.core = (rows[c].to_numpy() for c in ("key", "n", "home", "core"))
+        self.guest, self.rim = other_cells(self.vectors, self.home, centres, cosine)
+        self.links = np.zeros(len(rows), dtype=np.int64)
+
+    def members(self, cell: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Row numbers of a cell's core, its other residents, its guests, and those near its core."""
+        at_home, guest = self.home == cell, self.guest[:, cell]
+        outer = at_home & ~self.core
+        groups = (at_home & self.core, outer, guest, (outer | guest) & self.rim[:, cell])
+        return tuple(np.flatnonzero(g) for g in groups)
+
+
+def compare_rows(one: Block, two: Block, a: np.ndarray, b: np.ndarray, cell: int, cosine: float) -> Iterator[pd.DataFrame]:
+    """Counts the links between rows ``a`` and ``b`` that meet in a cell, and gives (key, other)
+    that connect them. Rows compared with themselves are the same array."""
+    for i in range(0, len(a), TILE):
+        for j in range(i if a is b else 0, len(b), TILE):
+            rows, columns = a[i : i + TILE], b[j : j + TILE]
+            near = one.vectors[rows] @ two.vectors[columns].T >= cosine
+            if a is b and i == j:
+                near = np.triu(near, 1)
+            if not near.any():
+                continue
+            # Guests of each other's cells meet twice: the smaller cell counts.
+            x, y = np.nonzero(near)
+            homes = one.home[rows[x]], two.home[columns[y]]
+            smaller = np.minimum(*homes)
+            before = (smaller < cell) & np.where(homes[0] == cell, one.guest[rows[x], smaller], two.guest[columns[y], smaller])
+            near[x[before], y[before]] = False
+            one.links[rows] += near @ two.n[columns]
+            two.links[columns] += one.n[rows] @ near
+            pairs = np.array(list(connected_rows(near)), dtype=np.int64).reshape(-1, 2)
+            yield pd.DataFrame({"key": one.key[rows[pairs[:, 0]]], "other": two.key[columns[pairs[:, 1]]]})
+
+
+def compare_blocks(one: Block, two: Block, cosine: float) -> pd.DataFrame:
     """(key, links, other): linked rows of each vector, and links that connect the groups."""
-    width = int(one["vector"].iloc[0].size)
-    near = unit_rows(one["vector"], width) @ unit_rows(two["vector"], width).T >= cosine
-    homes = [rows["home"].to_numpy() for rows in (one, two)]
-    # Two guests meet at home. Guests of each other's cells meet twice: the smaller cell counts.
-    near &= (homes[0] == cell)[:, None] | (homes[1] == cell)
-    near &= ~met_before(one, homes[1], cell) & ~met_before(two, homes[0], cell).T
-    if same:
-        np.fill_diagonal(near, False)
-    keys, counts = [rows["key"].to_numpy() for rows in (one, two)], [rows["n"].to_numpy() for rows in (one, two)]
-    rows, columns = np.array(list(connected_rows(near)), dtype=np.int64).reshape(-1, 2).T
-    found = [
-        pd.DataFrame({"key": keys[0], "links": near @ counts[1], "other": pd.NA}),
-        pd.DataFrame({"key": keys[1], "links": 0 if same else near.T @ counts[0], "other": pd.NA}),
+    found = []
+    for cell in np.union1d(one.home, two.home).tolist():
+        core, outer, guests, rim = one.members(cell)
+        meetings = [(outer, outer), (outer, guests), (core, rim)]
+        if one is not two:
+            core_2, outer_2, guests_2, rim_2 = two.members(cell)
+            meetings = [(outer, outer_2), (outer, guests_2), (guests, outer_2), (core, rim_2), (rim, core_2)]
+        for a, b in meetings:
+            found += compare_rows(one, two, a, b, cell, cosine)
+    connecting = [rows.assign(links=0).astype({"other": "Int64"}) for rows in found]
+    counted = [
+        pd.DataFrame({"key": rows.key, "links": rows.links, "other": pd.array([pd.NA] * len(rows.key), "Int64")})
+        for rows in ([one] if one is two else [one, two])
     ]
-    found = pd.concat(found)
-    found = found[found["links"] > 0].astype({"other": "Int64"})
-    return pd.concat([found, pd.DataFrame({"key": keys[0][rows], "links": 0, "other": pd.array(keys[1][columns], "Int64")})])
-
-
-def met_before(rows: pd.DataFrame, other_homes: np.ndarray, cell: int) -> np.ndarray:
-    """Whether each row of this cell is a guest in the home of each other, if that is a smaller cell."""
-    guests = rows["guest"].tolist()
-    is_guest = np.zeros((len(rows), int(other_homes.max()) + 1), dtype=bool)
-    row = np.repeat(np.arange(len(rows)), [len(g) for g in guests])
-    guest = np.concatenate(guests).astype(np.int64)
-    seen = guest < is_guest.shape[1]
-    is_guest[row[seen], guest[seen]] = True
-    is_guest[rows["home"].to_numpy() != cell] = False
-    return is_guest[:, other_homes] & (other_homes < cell)
+    return pd.concat([*[rows[rows["links"] > 0] for rows in counted], *connecting])[["key", "links", "other"]]
+
+
+def block_pairs(vectors: DataFrame, most: int) -> DataFrame:
+    """``vectors`` (label, length, key, ...) once for each block of their label and length.
+
+    ``own`` is a vector's block, of about ``most`` vectors, and ``i`` and ``j`` are the two that meet.
+    """
+    group = ["label", "length"]
+    sizes = vectors.groupBy(group).agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    blocks = sizes.select(*group, F.ceil(F.col("size") / most).alias("blocks"))
+    return (
+        vectors.join(broadcast_if_small(blocks), group)
+        .withColumn("own", F.pmod(F.xxhash64("key"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
+        .drop("blocks", "other")
+    )
 
 
 def similar_vectors(
@@ -166,97 +213,54 @@ def similar_vectors(
     rows = rows.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"), F.col(label_col).alias("label"))
     keyed = rows.withColumn("key", F.when(usable, F.xxhash64("label", "vector")))
 
-    distinct = (
-        keyed.where("key is not null")
-        .groupBy("label", "vector")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"))
-        .select(F.xxhash64("label", "vector").alias("key"), "label", "vector", "n", "first")
-        .checkpoint()
-    )
-    total, width = distinct.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
+    # Learned from the table itself, so that the vectors are stored only once, with their cells.
+    usable_rows = keyed.where("key is not null")
+    total = usable_rows.select("key").distinct().count()
     if total:
         share = min(SAMPLE / total, 1.0)
-        drawn = distinct.where(F.pmod("key", F.lit(1 << 30)) < int(share * (1 << 30))).select("vector").toPandas()["vector"]
-        drawn = drawn if len(drawn) else distinct.select("vector").limit(1).toPandas()["vector"]
+        drawn = usable_rows.where(F.pmod("key", F.lit(1 << 30)) < int(share * (1 << 30)))
+        drawn = drawn.groupBy("key").agg(F.first("vector").alias("vector")).orderBy("key").toPandas()["vector"]
+        drawn = drawn if len(drawn) else usable_rows.select("vector").limit(1).toPandas()["vector"]
+        width = usable_rows.agg(F.max(F.size("vector"))).first()[0]
         centres = spherical_kmeans(unit_rows(drawn, width), min(-(-total // cell_size), MAX_CELLS), cosine)
     else:
         centres = np.zeros((1, 1))
 
-    @F.pandas_udf("home int, guest array<int>, core boolean, rim array<int>")
+    @F.pandas_udf("home int, core boolean")
     def place(vectors: pd.Series) -> pd.DataFrame:
         parts = [vectors.iloc[k : k + 5_000] for k in range(0, len(vectors), 5_000)]
-        return pd.concat([places(unit_rows(p, centres.shape[1]), centres, cosine) for p in parts], ignore_index=True)
+        return pd.concat([home_cells(unit_rows(p, centres.shape[1]), centres, cosine) for p in parts], ignore_index=True)
 
-    placed = distinct.withColumn("p", place("vector")).select("*", "p.*", F.size("vector").alias("length")).drop("p").checkpoint()
+    placed = (
+        usable_rows.groupBy("label", "vector")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"))
+        .withColumn("p", place("vector"))
+        .select(F.xxhash64("label", "vector").alias("key"), "label", "vector", "n", "first", "p.*")
+        .checkpoint()
+    )
+    sized = placed.withColumn("length", F.size("vector")).drop("first")
 
     # Cores: everything is linked with everything, so counting is enough.
     cell = ["label", "length", "home"]
-    cores = placed.where("core").groupBy(cell).agg(F.sum("n").alias("size"), F.min("key").alias("centre"))
-    in_core = placed.where("core").join(broadcast_if_small(cores), cell).where("size > n")
+    core = sized.where("core").select(*cell, "key", "n")
+    cores = core.groupBy(cell).agg(F.sum("n").alias("size"), F.min("key").alias("centre"))
+    in_core = core.join(broadcast_if_small(cores), cell).where("size > n")
     core_links = in_core.select("key", (F.col("size") - F.col("n")).alias("links"), F.col("centre").alias("other"))
 
-    # The rest: outer vectors with each other, and those of the rim with the core.
-    cells = F.concat(F.array("home"), "guest")
-    members = placed.select("*", F.explode(cells).alias("cell"))
-    members = members.withColumn("core", F.col("core") & (F.col("cell") == F.col("home")))
-    members = members.withColumn("rim", F.array_contains("rim", F.col("cell")) & ~F.col("core"))
-    group = ["label", "length", "cell"]
-    blocks = members.groupBy(group).agg(
-        *[
-            F.ceil(F.sum(F.when(which, 1).otherwise(0)) / block).alias(name)
-            for name, which in (("cores", F.col("core")), ("rims", F.col("rim")), ("outers", ~F.col("core")))
-        ],
-        F.count(F.lit(1)).alias("size"),
-    )
-    numbers = {name: F.pmod(F.xxhash64("key"), F.greatest(F.col(name), F.lit(1))) for name in ("cores", "rims", "outers")}
-
-    def meets(kind: int, own: str, other: str, left: bool):
-        """The pairs of blocks that a vector is part of, each in the order (left, right)."""
-        numbers_of_other = F.sequence(F.lit(0).cast("long"), F.col(other) - 1)
-        return F.transform(
-            F.when(F.col(other) > 0, numbers_of_other).otherwise(F.array().cast("array<bigint>")),
-            lambda k: F.struct(
-                F.lit(kind).alias("kind"),
-                (numbers[own] if left else k).alias("i"),
-                (k if left else numbers[own]).alias("j"),
-                F.lit(left).alias("left"),
-            ),
-        )
-
-    outer = F.transform(
-        meets(0, "outers", "outers", True),
-        lambda m: F.struct(
-            m["kind"].alias("kind"),
-            F.least(m["i"], m["j"]).alias("i"),
-            F.greatest(m["i"], m["j"]).alias("j"),
-            (m["i"] <= m["j"]).alias("left"),
-        ),
-    )
-    no_meetings = F.filter(outer, lambda m: F.lit(False))
-    meetings = F.when(F.col("core"), meets(1, "cores", "rims", True)).otherwise(
-        F.concat(outer, F.when(F.col("rim"), meets(1, "rims", "cores", False)).otherwise(no_meetings))
-    )
-    dealt = (
-        members.join(broadcast_if_small(blocks.where("size > 1")), group)
-        .select(*group, "key", "n", "vector", "home", "guest", F.explode(meetings).alias("m"))
-        .select(*group, "key", "n", "vector", "home", "guest", "m.*")
-    )
+    # The rest: every two blocks of a label meet once, and each block meets itself.
+    dealt = block_pairs(sized, max(1, block * WIDTH // max(centres.shape[1], WIDTH)))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        first = rows.iloc[0]
-        same = first["kind"] == 0 and first["i"] == first["j"]
-        left = rows["left"].to_numpy()
-        one, two = (rows, rows) if same else (rows[left], rows[~left])
-        if not len(one) or not len(two):
-            return pd.DataFrame({"key": [], "links": [], "other": []})
-        return compare_blocks(one, two, first["cell"], cosine, same)
-
-    compared = dealt.groupBy(*group, "kind", "i", "j").applyInPandas(compare, "key long, links long, other long")
+        i, j = rows["i"].iloc[0], rows["j"].iloc[0]
+        one = Block(rows[rows["own"] == i], centres, cosine)
+        return compare_blocks(one, one if i == j else Block(rows[rows["own"] == j], centres, cosine), cosine)
+
+    compared = dealt.groupBy("label", "length", "i", "j").applyInPandas(compare, "key long, links long, other long")
     links = compared.unionByName(core_links).checkpoint()
     joined = connected_components(links.where("other is not null").select(F.col("key").alias("a"), F.col("other").alias("b")))
     counted = links.groupBy("key").agg(F.sum("links").alias("links"))
     joined = joined.withColumnRenamed("id", "key")
-    known = distinct.select("key", "n", "first").join(counted, "key", "left").join(joined, "key", "left")
+    known = placed.select("key", "n", "first").join(counted, "key", "left").join(joined, "key", "left")
     known = known.select(
         "key",
         "first",

@@ -74,3 +74,11 @@ def test_large_and_small_components(spark):
     rows = [(1, [1e300, 1e300], 1), (2, [1e-300, 1e-300], 1), (3, [1e300, -1e300], 1)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
     assert sorted(r.n_links for r in embedding_dedup.similar_vectors(table).collect()) == [0, 1, 1]
+
+
+def test_vectors_travel_once_for_each_block(spark):
+    """However many cells a vector is a guest of, it meets each block of its label once."""
+    vectors = spark.range(100).selectExpr("id as key", "id % 2 as label", "8 as length")
+    met = embedding_dedup.block_pairs(vectors, 20).groupBy("key").count().collect()
+    assert [r["count"] for r in met] == [3] * 100
+    assert embedding_dedup.block_pairs(vectors, 50).count() == 100
