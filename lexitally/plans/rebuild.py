@@ -16,11 +16,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions import fold_upper, is_hidden_path
+from lexitally.operators.running import default_buckets
+from lexitally.operators.sized import broadcast_if_small
 from lexitally.plans import wordfreq
 from lexitally.session import checkpoint_dir, work_path
 from lexitally.sources.corpus import load_corpus, visible_lines
 from lexitally.sources.pairs import latest_runs, load_pairs, parse_records
 
+#: Lines of a pack, folders that share a shuffled pack, and bytes of text a task writes (all about).
+PACK, FOLDERS, TASK_BYTES = 2_048, 16, 64 << 20
+
 WORD_COUNT, HISTOGRAM, RUNNING_COUNT, INTEGER_HISTOGRAM = "wordfreq", "wordfreq-hist", "upper-chain", "upper-chain-hist"
 
 
@@ -89,22 +94,56 @@ def job_results(corpus_files: DataFrame, text_lines: DataFrame, jobs: DataFrame)
     return rows
 
 
-def rebuild_job_outputs(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
+def packed_lines(results: DataFrame) -> DataFrame:
+    """(job_name, input_path, pack, text): key<TAB>value lines of each result, up to
+    ``PACK`` of them in one text, with pack numbers that follow the order of the keys."""
+    job = ["job_name", "input_path"]
+    order = [*job, "number", "key"]
+    # The numbers rise within a task and from task to task.
+    numbered = results.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("row", F.monotonically_increasing_id())
+    pairs = F.array_sort(F.collect_list(F.struct("number", "key", "value")))
+    lines = F.transform(pairs, lambda p: F.concat_ws("\t", p["key"], p["value"].cast("string")))
+    packs = numbered.groupBy(*job, F.floor(F.col("row") / PACK).alias("pack"))
+    return packs.agg(F.array_join(lines, "\n").alias("text"))
+
+
+def folder_texts(packs: DataFrame, folders: DataFrame) -> DataFrame:
+    """(output_path, value): the packs of each folder's job, in order.
+
+    ``folders`` has output_path, job_name and input_path. A pack is shuffled once for up to
+    ``FOLDERS`` folders and repeated after that, in tasks that get about ``TASK_BYTES`` of text.
+    """
+    job = ["job_name", "input_path"]
+    counts = folders.groupBy(job).agg(F.count(F.lit(1)).alias("folders"))
+    shares = counts.select(*job, "folders", F.ceil(F.col("folders") / FOLDERS).alias("shares"))
+    wanted = packs.join(broadcast_if_small(shares), job)
+    size = wanted.agg(F.sum(F.octet_length("text") * F.col("folders"))).first()[0] or 0
+    tasks = max(default_buckets(packs), -(-size // TASK_BYTES))
+    share = F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1))
+    dealt = wanted.select(*job, share.alias("share"), "pack", "text").repartitionByRange(tasks, *job, "share", "pack")
+    placed = folders.join(shares, job).withColumn("share", F.pmod(F.xxhash64("output_path"), "shares"))
+    placed = broadcast_if_small(placed.select("output_path", *job, "share"))
+    rows = dealt.join(placed, [*job, "share"]).sortWithinPartitions("output_path", "pack")
+    return rows.select("output_path", F.col("text").alias("value"))
+
+
+def rebuild_job_outputs(
+    spark: SparkSession, base_dir: str, output_root: str | None = None, compression: str = "gzip"
+) -> DataFrame:
     """output_path, key, value: what every output folder of the run log should hold.
 
     The job of each folder's latest run is done again, whatever became of that run. The
     result is stored below ``output_root``, with one folder for each output folder, named
-    ``output_path=<its path>``. It holds key<TAB>value lines in order of their key. What
-    ``output_root`` held before is replaced.
+    ``output_path=<its path>``. It holds key<TAB>value lines in order of their key, as text
+    files with that ``compression`` ("none" for plain ones). What ``output_root`` held before
+    is replaced.
     """
     root = output_root or work_path(spark, "rebuilt-outputs")
     _, job_runs = load_pairs(spark, base_dir)
     latest = latest_runs(job_runs).select("output_path", "run.job_name", "run.input_path")
     results = job_results(*load_corpus(spark, base_dir), latest)
-    order = ["output_path", "number", "key"]
-    rows = latest.join(results, ["job_name", "input_path"]).repartitionByRange(*order).sortWithinPartitions(*order)
-    lines = rows.select("output_path", F.concat_ws("\t", "key", F.col("value").cast("string")).alias("value"))
-    lines.write.mode("overwrite").partitionBy("output_path").text(root)
+    lines = folder_texts(packed_lines(results).checkpoint(), latest)
+    lines.write.mode("overwrite").partitionBy("output_path").option("compression", compression).text(root)
     stored = spark.read.schema("value string, output_path string").text(root)
     pair = F.split("value", "\t")
     return stored.select("output_path", pair[0].alias("key"), pair[1].cast("bigint").alias("value"))

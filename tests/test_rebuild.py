@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 from datetime import datetime
 
 import pytest
@@ -102,3 +103,17 @@ def test_audit_says_what_differs(spark, small_tables):
         ("x", "missing", 1, None, None),
         ("7", "missing", 1, None, None),
     }
+
+
+def test_shared_packs_keep_each_folder_in_order(spark, workdir, monkeypatch):
+    """Folders of one job share its packs: the lines are dealt out once for each share of folders."""
+    monkeypatch.setattr(rebuild, "PACK", 4)
+    monkeypatch.setattr(rebuild, "FOLDERS", 2)
+    results = spark.range(30).selectExpr("'a' as job_name", "'/c' as input_path", "id as number", "string(id) as key", "id as value")
+    packs = rebuild.packed_lines(results.repartition(3)).checkpoint()
+    assert packs.count() < 15
+    folders = spark.range(7).selectExpr("concat('/out/', id) as output_path", "'a' as job_name", "'/c' as input_path")
+    rebuild.folder_texts(packs, folders).write.partitionBy("output_path").text(f"{workdir}/out")
+    for k in range(7):
+        files = sorted(glob.glob(f"{workdir}/out/output_path=%2Fout%2F{k}/part-*"))
+        assert "".join(open(f).read() for f in files) == "".join(f"{n}\t{n}\n" for n in range(30))
