@@ -149,6 +149,22 @@ def rebuild_job_outputs(
     return stored.select("output_path", pair[0].alias("key"), pair[1].cast("bigint").alias("value"))
 
 
+def missing_keys(fresh: DataFrame, found: DataFrame, runs: DataFrame) -> DataFrame:
+    """(output_path, run_id, key, value, status) of the fresh keys that a run has not stored.
+
+    ``found`` holds the fresh keys that each run has. A key is compared with all runs of its
+    job at once and repeated only when it is written, so no task has to sort the repeats.
+    """
+    job = ["job_name", "input_path"]
+    having = found.groupBy(*job, "key").agg(F.collect_set("run_id").alias("having"))
+    keys = fresh.join(having, [*job, "key"], "left").repartitionByRange(default_buckets(fresh), *job, "key")
+    runs_of_job = broadcast_if_small(runs.groupBy(job).agg(F.collect_list("run_id").alias("runs")))
+    none = F.array().cast("array<bigint>")
+    lacking = F.array_except("runs", F.coalesce("having", none))
+    rows = keys.join(runs_of_job, job).select("key", "value", F.explode(lacking).alias("run_id"))
+    return rows.join(broadcast_if_small(runs.select("run_id", "output_path")), "run_id").withColumn("status", F.lit("missing"))
+
+
 def audit_job_outputs(spark: SparkSession, base_dir: str, differences_dir: str | None = None) -> DataFrame:
     """How the stored output of each folder's latest successful run compares with a fresh one.
 
@@ -163,16 +179,16 @@ def audit_job_outputs(spark: SparkSession, base_dir: str, differences_dir: str |
     stored = parse_records(pair_files.where(~is_hidden_path("part_file")).join(runs.select("run_id"), "run_id"))
     invalid = stored.where("cnt is null").groupBy("run_id").agg(F.count(F.lit(1)).alias("n_invalid"))
     stored = stored.where("cnt is not null").groupBy("run_id", "key").agg(F.min("cnt").alias("least"), F.max("cnt").alias("most"))
-    results = job_results(*load_corpus(spark, base_dir), runs)
-    fresh = runs.join(results, ["job_name", "input_path"]).select("run_id", "key", "value")
+    job = ["job_name", "input_path"]
+    fresh = job_results(*load_corpus(spark, base_dir), runs).select(*job, "key", "value").checkpoint()
     status = (
         F.when(F.col("value").isNull(), "extra")
-        .when(F.col("least").isNull(), "missing")
         .when((F.col("least") == F.col("value")) & (F.col("most") == F.col("value")), "equal")
         .otherwise("wrong")
     )
-    compared = stored.join(fresh, ["run_id", "key"], "full").withColumn("status", status).checkpoint()
-    differences = compared.where("status != 'equal'").join(runs.select("run_id", "output_path"), "run_id")
+    compared = stored.join(runs, "run_id").join(fresh, [*job, "key"], "left").withColumn("status", status).checkpoint()
+    missing = missing_keys(fresh, compared.where("value is not null"), runs)
+    differences = compared.where("status != 'equal'").unionByName(missing, allowMissingColumns=True)
     differences.select(
         "output_path",
         "run_id",
@@ -182,8 +198,11 @@ def audit_job_outputs(spark: SparkSession, base_dir: str, differences_dir: str |
         F.col("least").alias("least_stored_value"),
         F.col("most").alias("greatest_stored_value"),
     ).write.mode("overwrite").parquet(target)
-    kinds = ["equal", "wrong", "missing", "extra"]
+    kinds = ["equal", "wrong", "extra"]
     counted = compared.groupBy("run_id").agg(*[F.count_if(F.col("status") == k).alias(f"n_{k}") for k in kinds])
-    joined = runs.join(counted, "run_id", "left").join(invalid, "run_id", "left")
-    numbers = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in [*[f"n_{k}" for k in kinds], "n_invalid"]]
-    return joined.select("output_path", "run_id", "job_name", *numbers)
+    sizes = fresh.groupBy(job).agg(F.count(F.lit(1)).alias("n_fresh"))
+    joined = runs.join(sizes, job, "left").join(counted, "run_id", "left").join(invalid, "run_id", "left")
+    joined = joined.na.fill(0, ["n_fresh", *[f"n_{k}" for k in kinds], "n_invalid"])
+    # A fresh key is equal, wrong or missing.
+    joined = joined.withColumn("n_missing", F.col("n_fresh") - F.col("n_equal") - F.col("n_wrong"))
+    return joined.select("output_path", "run_id", "job_name", "n_equal", "n_wrong", "n_missing", "n_extra", "n_invalid")

@@ -117,3 +117,14 @@ def test_shared_packs_keep_each_folder_in_order(spark, workdir, monkeypatch):
     for k in range(7):
         files = sorted(glob.glob(f"{workdir}/out/output_path=%2Fout%2F{k}/part-*"))
         assert "".join(open(f).read() for f in files) == "".join(f"{n}\t{n}\n" for n in range(30))
+
+
+def test_missing_keys_are_told_for_each_run(spark):
+    fresh = spark.createDataFrame([("a", "/c", "x", 1), ("a", "/c", "y", 2)], "job_name string, input_path string, key string, value long")
+    runs = spark.createDataFrame(
+        [("a", "/c", 1, "/out/1"), ("a", "/c", 2, "/out/2"), ("b", "/c", 3, "/out/3")],
+        "job_name string, input_path string, run_id long, output_path string",
+    )
+    found = fresh.where("key = 'x'").selectExpr("*", "1L as run_id")
+    got = rebuild.missing_keys(fresh, found, runs).select("output_path", "run_id", "key", "value").collect()
+    assert sorted(map(tuple, got)) == [("/out/1", 1, "y", 2), ("/out/2", 2, "x", 1), ("/out/2", 2, "y", 2)]
