@@ -23,6 +23,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexitally.llm.sized import broadcast_if_small
+from lexitally.operators.running import default_buckets
 from lexitally.session import checkpoint_dir, read_table
 
 BITS = 64
@@ -62,6 +64,25 @@ def segment_keys(code: str, segments: int) -> Column:
     return F.array(*parts)
 
 
+def lookup_keys(queries: DataFrame, segments: int, radius: int) -> DataFrame:
+    """``queries`` (with ``query``, a code) once for each key exactly ``radius`` bits from a segment of theirs.
+
+    The keys follow from the code, so only the queries need to be kept from one radius to the next.
+    """
+    # A few queries can have millions of keys, so they are dealt out first.
+    queries = queries.repartition(default_buckets(queries), "query_id")
+    keys = queries.select("*", F.explode(segment_keys("query", segments)).alias("s")).select(*queries.columns, "s.*")
+    keys = keys.withColumn("flipped", F.lit(-1))
+    for _ in range(radius):
+        # Each further bit lies above the last flipped, so no key comes twice.
+        keys = (
+            keys.where(F.col("flipped") < F.col("width") - 1)
+            .withColumn("flipped", F.explode(F.sequence(F.col("flipped") + 1, F.col("width") - 1)))
+            .withColumn("key", F.col("key").bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("flipped"))))
+        )
+    return keys
+
+
 def nearest_codes(queries: DataFrame, rows: DataFrame, k: int = 10, segments: int | None = None) -> DataFrame:
     """(query_id, rank, neighbour_id, distance) of the k nearest rows of each query.
 
@@ -80,17 +101,13 @@ def nearest_codes(queries: DataFrame, rows: DataFrame, k: int = 10, segments: in
         .checkpoint()
     )
     segments = segments or fitting_segments(codes.count())
-    index = (
-        codes.select("code", "ids", F.explode(segment_keys("code", segments)).alias("s"))
-        .select(F.col("s.segment").alias("at"), F.col("s.key").alias("part"), "code", "ids")
-        .checkpoint()
-    )
-    # The keys at the current radius; the next one flips a bit above the last flipped.
-    keys = (
+    index = codes.select("code", "ids", F.explode(segment_keys("code", segments)).alias("s"))
+    index = index.select(F.col("s.segment").alias("at"), F.col("s.key").alias("part"), "code", "ids")
+    index = broadcast_if_small(index, 250_000)
+    waiting = (
         queries.dropna()
         .distinct()
-        .select(F.col("id").alias("query_id"), F.col("code").alias("query"), F.explode(segment_keys("code", segments)).alias("s"))
-        .select("query_id", "query", "s.*", F.lit(-1).alias("flipped"), F.lit(BITS).alias("bound"))
+        .select(F.col("id").alias("query_id"), F.col("code").alias("query"), F.lit(BITS).alias("bound"))
         .checkpoint()
     )
     nearest = Window.partitionBy("query_id").orderBy("distance", "neighbour_id")
@@ -99,8 +116,9 @@ def nearest_codes(queries: DataFrame, rows: DataFrame, k: int = 10, segments: in
         # What is farther than a query's k-th neighbour so far does not leave the join.
         distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code")))
         same = (F.col("segment") == F.col("at")) & (F.col("key") == F.col("part"))
+        # Spark can't tell how many keys a query has and might broadcast them: a small index or a shuffle it is.
         hits = (
-            keys.join(index, same & (distance <= F.col("bound")))
+            lookup_keys(waiting, segments, radius).hint("merge").join(index, same & (distance <= F.col("bound")))
             .select("query_id", distance.alias("distance"), "ids")
             .distinct()
             .select("query_id", "distance", F.explode("ids").alias("neighbour_id"))
@@ -114,17 +132,14 @@ def nearest_codes(queries: DataFrame, rows: DataFrame, k: int = 10, segments: in
         finished = ready if finished is None else finished.unionByName(ready)
         found = best.join(done, "query_id", "left_anti").drop("rank")
         farthest = best.where(F.col("rank") == k).select("query_id", F.col("distance").alias("kth"))
-        keys = (
-            keys.join(done, "query_id", "left_anti")
+        waiting = (
+            waiting.join(done, "query_id", "left_anti")
             .join(farthest, "query_id", "left")
             .withColumn("bound", F.coalesce("kth", "bound"))
             .drop("kth")
-            .where(F.col("flipped") < F.col("width") - 1)
-            .withColumn("flipped", F.explode(F.sequence(F.col("flipped") + 1, F.col("width") - 1)))
-            .withColumn("key", F.col("key").bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("flipped"))))
             .checkpoint()
         )
-        if keys.isEmpty():
+        if waiting.isEmpty():
             break
     rest = found.withColumn("rank", F.row_number().over(nearest))
     return finished.unionByName(rest).select("query_id", "rank", "neighbour_id", "distance")

@@ -1,5 +1,6 @@
 """Page texts, url rules and nearest codes against plain computations."""
 
+import math
 import random
 import time
 
@@ -150,3 +151,14 @@ def test_keys_hold_few_codes_at_any_size(codes):
     widths = hamming_search.segment_widths(hamming_search.fitting_segments(codes))
     assert sum(widths) == 64
     assert codes / 2 ** min(widths) <= 64
+
+
+def test_lookup_keys_follow_from_the_code(spark):
+    """Each key at a radius comes once, without any table of the keys at smaller ones."""
+    queries = spark.createDataFrame([(1, 5), (2, -1)], "query_id long, query long")
+    for radius in (0, 1, 3, 16):
+        keys = hamming_search.lookup_keys(queries, 4, radius)
+        own = hamming_search.lookup_keys(queries, 4, 0).selectExpr("query_id", "segment", "key as own")
+        far = keys.join(own, ["query_id", "segment"]).selectExpr("bit_count(key ^ own) as bits").distinct().collect()
+        assert [r.bits for r in far] == [radius]
+        assert keys.select("query_id", "segment", "key").distinct().count() == keys.count() == 2 * 4 * math.comb(16, radius)
