@@ -36,8 +36,6 @@ from pyspark.sql import functions as F
 from lexitally.llm.batches import runs_of_texts, texts_in
 from lexitally.session import read_table
 
-# Chunks a task remembers; the memory for them stays near 90 MB.
-REMEMBERED = 400_000
 # Characters of text that are encoded at a time.
 RUN = 3_000_000
 # Characters that str.split() takes for white space and the tokenizer doesn't.
@@ -158,7 +156,11 @@ class WordMerges:
 
 
 class TextEncoder:
-    """Encodes runs of texts, and remembers the chunks it has met."""
+    """Encodes runs of texts, and remembers the chunks of the last run.
+
+    Common chunks are in every run, and most others never come again: remembering
+    those too would take twice the memory and save little work.
+    """
 
     def __init__(self, merges: WordMerges):
         self.merges = merges
@@ -170,9 +172,8 @@ class TextEncoder:
             # Equal chunks share one string, which halves a run's memory.
             same: dict[str, str] = {}
             parts = [list(map(same.setdefault, chunks, chunks)) for chunks in map(self.merges.chunks, run)]
-            if len(self.ids) > REMEMBERED:
-                self.ids.clear()
             new = [chunk for chunk in same if chunk not in self.ids]
+            self.ids = {chunk: self.ids[chunk] for chunk in same if chunk in self.ids}
             del same
             self.ids.update(zip(new, self.merges.encode_chunks(new)))
             # Every character but white space belongs to a word, so no chunk is without tokens.

@@ -17,15 +17,17 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from hashlib import sha256
 from string import ascii_letters, digits
 from typing import NamedTuple
 
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexitally.llm.batches import in_parts, texts_in
 from lexitally.session import read_table
 
 KINDS = ("assign", "access", "hex", "novel")
@@ -201,13 +203,15 @@ def find_secrets(text: str, scan: NoveltyScan) -> tuple[list[Span], list[Span]]:
 
 def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id_col, base, spans): arrays of (kind, start, end), from the patterns alone and all."""
+    spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+    kind = pa.struct([("base", spans), ("spans", spans)])
 
-    @F.pandas_udf("base array<struct<kind string, start int, end int>>, spans array<struct<kind string, start int, end int>>")
-    def scan(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("base array<struct<kind string, start int, end int>>, spans array<struct<kind string, start int, end int>>")
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         novelty = NoveltyScan()
-        found = [find_secrets(text or "", novelty) for text in texts]
-        rows = [tuple([s._asdict() for s in spans] for spans in both) for both in found]
-        return pd.DataFrame(rows, columns=["base", "spans"])
+        for texts in batches:
+            found = (find_secrets(text or "", novelty) for text in texts_in(texts))
+            yield from in_parts(({k: [s._asdict() for s in x] for k, x in zip(("base", "spans"), both)} for both in found), kind)
 
     return docs.select(id_col, scan(text_col).alias("found")).select(id_col, "found.*")
 
@@ -215,14 +219,20 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def redact(docs: DataFrame, text_col: str = "text", mark: str = "[secret]") -> DataFrame:
     """``docs`` with every found span replaced by ``mark``; other text stays as it is."""
 
-    @F.pandas_udf("string")
-    def replaced(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def replaced(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         novelty = NoveltyScan()
-        return pd.Series([text and without_spans(text, find_secrets(text, novelty)[1], mark) for text in texts], dtype=object)
+        for texts in batches:
+            yield from redacted(texts, novelty, mark)
 
     return docs.withColumn(text_col, replaced(text_col))
 
 
+def redacted(texts: pa.Array, scan: NoveltyScan, mark: str) -> Iterator[pa.Array]:
+    """The texts of a batch with ``mark`` for every found span, a few texts at a time."""
+    return in_parts((text and without_spans(text, find_secrets(text, scan)[1], mark) for text in texts_in(texts)), pa.string())
+
+
 def without_spans(text: str, spans: list[Span], mark: str) -> str:
     """``text`` with ``mark`` in place of each span; overlapping spans get one mark."""
     parts, end = [], 0
@@ -236,16 +246,20 @@ def without_spans(text: str, spans: list[Span], mark: str) -> str:
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number and places of secrets in every document, with a digest of the pattern matches."""
 
-    @F.pandas_udf("n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
-    def digest(texts: pd.Series) -> pd.DataFrame:
+    names = ("n_assign", "n_access", "n_hex", "base_sha256", "spans")
+    kind = pa.struct(list(zip(names, [pa.int64()] * 3 + [pa.string()] * 2)))
+
+    def digest_of(text: str | None, novelty: NoveltyScan) -> dict:
+        base, spans = find_secrets(text or "", novelty)
+        kinds = [s.kind for s in base]
+        listed, every = (",".join(f"{s.kind}:{s.start}:{s.end}" for s in x) for x in (base, spans))
+        return dict(zip(names, (*map(kinds.count, KINDS[:3]), sha256(listed.encode()).hexdigest(), every)))
+
+    @F.arrow_udf("n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
+    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         novelty = NoveltyScan()
-        rows = []
-        for text in texts:
-            base, spans = find_secrets(text or "", novelty)
-            kinds = [s.kind for s in base]
-            listed, every = (",".join(f"{s.kind}:{s.start}:{s.end}" for s in x) for x in (base, spans))
-            rows.append((*map(kinds.count, KINDS[:3]), sha256(listed.encode()).hexdigest(), every))
-        return pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "base_sha256", "spans"])
+        for texts in batches:
+            yield from in_parts((digest_of(text, novelty) for text in texts_in(texts)), kind)
 
     docs = read_table(spark, base_dir, "documents")
     return docs.select("doc_id", digest("text").alias("found")).select("doc_id", "found.*")

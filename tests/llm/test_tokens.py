@@ -83,6 +83,14 @@ def test_encoding_and_decoding_equal_the_library(docs):
         assert digests[key].decoded_sha256 == sha256(text.encode()).hexdigest()
 
 
+def test_encoder_forgets_chunks_that_do_not_return(monkeypatch):
+    monkeypatch.setattr(bpe, "RUN", 100)
+    encoder = bpe.TextEncoder(bpe.WordMerges(bpe.default_model()))
+    texts = [" ".join(["the", *(f"word{n}x{k}" for k in range(20))]) for n in range(30)]
+    assert len(list(encoder(texts))) == 30
+    assert set(encoder.ids) == set(texts[-1].split())
+
+
 def test_empty_table(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     assert token_counts.token_counts(docs.limit(0), path).count() == 0
